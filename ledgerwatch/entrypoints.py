@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import detectors, kpi, risk, sequences, trends, views
+from ledgerwatch.operators import (approx, dedup, detectors, kpi, quality, ranks, risk, rules, sequences,
+                                   trends, views)
+from ledgerwatch.session import scratch_path, work_root
 from ledgerwatch.sources.tables import read_bank, read_table
 
 
@@ -234,3 +236,124 @@ def running_balance_all(spark: SparkSession, base: str) -> DataFrame:
     """Running balance, sequence and amount rank for every transaction."""
     b = _bank(spark, base)
     return sequences.running_balance_all(b.transactions, b.accounts, b.customers)
+
+
+def amount_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Percentile rank and quartile of every debit by amount."""
+    work_root(spark)
+    return ranks.amount_percentiles(read_table(spark, base, "transactions"))
+
+
+def debit_amount_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartile cut points of debit amounts."""
+    return ranks.debit_amount_quantiles_approx(read_table(spark, base, "transactions"))
+
+
+# Alert rules ----------------------------------------------------------------
+
+def rule_high_value_transfer(spark: SparkSession, base: str) -> DataFrame:
+    """Propose High Value Transfer alerts not yet raised."""
+    b = _bank(spark, base)
+    return rules.rule_high_value_transfer(b.transactions, b.fraud_alerts)
+
+
+def rule_night_high_value(spark: SparkSession, base: str) -> DataFrame:
+    """Propose Night-Time High Value alerts not yet raised."""
+    b = _bank(spark, base)
+    return rules.rule_night_high_value(b.transactions, b.fraud_alerts)
+
+
+def rule_repeated_failed(spark: SparkSession, base: str) -> DataFrame:
+    """Propose Repeated Failed Attempts alerts not yet raised."""
+    b = _bank(spark, base)
+    return rules.rule_repeated_failed(b.transactions, b.fraud_alerts)
+
+
+def rule_unusual_merchant(spark: SparkSession, base: str) -> DataFrame:
+    """Propose Unusual Merchant Pattern alerts not yet raised."""
+    b = _bank(spark, base)
+    return rules.rule_unusual_merchant(b.transactions, b.fraud_alerts)
+
+
+def detect_and_alert(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Run the rule job into an alert store and return the new alerts per rule.
+
+    Without ``store_root`` a fresh store under the session's work folder is
+    used, seeded with the alerts table under ``base``.
+    """
+    b = _bank(spark, base)
+    store = rules.AlertStore(spark, b.fraud_alerts, store_root or scratch_path(spark, "alerts"))
+    result = rules.detect_and_alert(spark, b.transactions, store)
+    print(result.message)
+    return result.counts
+
+
+# Data quality and curated tables ---------------------------------------------
+
+def _tables(spark: SparkSession, base: str) -> dict:
+    b = _bank(spark, base)
+    return {"customers": b.customers, "accounts": b.accounts,
+            "transactions": b.transactions, "fraud_alerts": b.fraud_alerts}
+
+
+def check_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking a not-null, range or enum rule."""
+    return quality.check_domains(_tables(spark, base))
+
+
+def check_unique_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Key and unique-column values held by more than one row."""
+    return quality.check_unique_keys(_tables(spark, base))
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Child rows whose reference has no parent."""
+    return quality.check_foreign_keys(_tables(spark, base))
+
+
+def data_quality_report(spark: SparkSession, base: str, review_path: str | None = None) -> DataFrame:
+    """Violation counts per table and rule; violating rows are written for review."""
+    tables = _tables(spark, base)
+    quality.write_violations(tables, review_path or scratch_path(spark, "quality-review"))
+    return quality.data_quality_report(tables)
+
+
+def transactions_deduplicated(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Write transactions once per txn_id, laid out by month, and read the table back."""
+    path = out_path or scratch_path(spark, "transactions-dedup")
+    dedup.write_deduplicated(read_table(spark, base, "transactions"), path)
+    return dedup.read_deduplicated(spark, path)
+
+
+def account_activity_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per-account approximate distinct devices, cities and IPs."""
+    return approx.account_activity_approx(read_table(spark, base, "transactions"))
+
+
+# BI exports -------------------------------------------------------------------
+
+def _export(spark: SparkSession, df: DataFrame, out_path: str | None, name: str) -> DataFrame:
+    path = out_path or scratch_path(spark, name)
+    views.write_csv(df, path)
+    return views.read_csv(spark, path, df.schema)
+
+
+def export_transaction_details(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Write the transaction details BI file and return what was written."""
+    b = _bank(spark, base)
+    df = views.export_transaction_details(b.transactions, b.accounts, b.customers, b.fraud_alerts)
+    return _export(spark, df, out_path, "export-transaction-details")
+
+
+def export_alert_summary(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Write the alert summary BI file and return what was written."""
+    b = _bank(spark, base)
+    df = views.export_alert_summary(b.fraud_alerts, b.transactions, b.accounts, b.customers)
+    return _export(spark, df, out_path, "export-alert-summary")
+
+
+def export_risk_profile(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Write the account risk profile BI file and return what was written."""
+    b = _bank(spark, base)
+    df = views.account_risk_profile_view(b.accounts, b.customers, b.transactions, b.fraud_alerts)
+    return _export(spark, df, out_path, "export-risk-profile")

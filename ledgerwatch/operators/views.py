@@ -203,6 +203,7 @@ LEFT JOIN m ON a.account_id = m.account_id LEFT JOIN al ON a.account_id = al.acc
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a BI hand-off folder: CSV part files with a header, one per task."""
     (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
@@ -210,6 +211,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a BI folder written by :func:`write_csv` back with its declared schema."""
     return (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
             .csv(path))
 
+
+
+EXPORT_RISK_PROFILE_SQL = ACCOUNT_RISK_PROFILE_VIEW_SQL

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import (approx, dedup, detectors, kpi, quality, ranks, risk, rules, sequences,
-                                   trends, views)
+from ledgerwatch.operators import (approx, dedup, detectors, kpi, quality, ranks, rings, risk,
+                                   rules, sequences, trends, views)
 from ledgerwatch.session import scratch_path, work_root
+from ledgerwatch.sources import landing
 from ledgerwatch.sources.tables import read_bank, read_table
 
 
@@ -357,3 +358,31 @@ def export_risk_profile(spark: SparkSession, base: str, out_path: str | None = N
     b = _bank(spark, base)
     df = views.account_risk_profile_view(b.accounts, b.customers, b.transactions, b.fraud_alerts)
     return _export(spark, df, out_path, "export-risk-profile")
+
+
+# Landing feed -------------------------------------------------------------------
+
+def load_landing_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the landed files into typed tables (each file once) and report per file."""
+    loader = landing.LandingLoader(spark, root or scratch_path(spark, "landing"))
+    return loader.run(read_table(spark, base, "feed_lines"))
+
+
+def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every bad line of accepted landed files, with its reason."""
+    return landing.feed_quarantine(read_table(spark, base, "feed_lines"))
+
+
+# Device rings -------------------------------------------------------------------
+
+def device_ring_components(spark: SparkSession, base: str) -> DataFrame:
+    """Rings of accounts tied together by shared devices."""
+    work_root(spark)
+    return rings.device_ring_components(read_table(spark, base, "transactions"))
+
+
+def ring_risk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size, activity, failures and alerts of each device-sharing ring."""
+    work_root(spark)
+    b = _bank(spark, base)
+    return rings.ring_risk_summary(b.transactions, b.fraud_alerts)

@@ -70,6 +70,19 @@ FRAUD_TYPES = ["Repeated Failed Attempts", "Night-Time High Value",
 NOT_NULL = {name: [f.name for f in schema.fields if (name, f.name) != ("fraud_alerts", "notes")]
             for name, schema in SCHEMAS.items() if name != "feed_lines"}
 
+# Columns every loaded row must fill: what the typed tables promise.  Unlike
+# the declared constraints above, location_city, device_id and ip_address
+# may be missing in transactions, and notes in alerts.
+REQUIRED = {
+    "customers": ["customer_id", "full_name", "age", "gender", "city", "state", "phone",
+                  "created_at"],
+    "accounts": ["account_id", "customer_id", "account_type", "branch_name", "balance", "status",
+                 "opened_at"],
+    "transactions": ["txn_id", "account_id", "amount", "txn_type", "txn_time",
+                     "merchant_category", "status"],
+    "fraud_alerts": ["alert_id", "txn_id", "fraud_type", "risk_score", "alert_time", "resolved"],
+}
+
 # Unique columns per table (primary keys plus the customers' unique columns).
 UNIQUE = {
     "customers": ["customer_id", "phone", "email"],

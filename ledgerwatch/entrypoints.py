@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import (approx, dedup, detectors, kpi, quality, ranks, rings, risk,
                                    rules, sequences, trends, views)
+from ledgerwatch import schema
 from ledgerwatch.session import scratch_path, work_root
+from ledgerwatch.streaming import aggregates as S_agg
+from ledgerwatch.streaming import alerts as S_alerts
+from ledgerwatch.streaming import common as S_common
+from ledgerwatch.streaming import landing as S_landing
+from ledgerwatch.streaming import sequences as S_seq
 from ledgerwatch.sources import landing
 from ledgerwatch.sources.tables import read_bank, read_table
 
@@ -386,3 +392,83 @@ def ring_risk_summary(spark: SparkSession, base: str) -> DataFrame:
     work_root(spark)
     b = _bank(spark, base)
     return rings.ring_risk_summary(b.transactions, b.fraud_alerts)
+
+
+# Streams ------------------------------------------------------------------------
+# Each job streams its table under ``base`` to the end of the available input
+# (restartable from the checkpoint under ``root``) and returns the result.
+
+def _stream(spark: SparkSession, base: str, name: str):
+    return S_common.read_stream(spark, S_common.stream_source_path(base, name), schema.SCHEMAS[name])
+
+
+def stream_account_balance(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Signed balance, count and latest activity per account, kept current."""
+    root = root or scratch_path(spark, "stream-balance")
+    S_agg.account_balance_stream(spark, _stream(spark, base, "transactions"), root)
+    return S_agg.account_balances(spark, root)
+
+
+def stream_daily_alert_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Alert counts per day and fraud type, late alerts included."""
+    root = root or scratch_path(spark, "stream-daily-alerts")
+    S_agg.daily_alert_counts_stream(spark, _stream(spark, base, "fraud_alerts"), root)
+    return S_agg.daily_alert_counts(spark, root)
+
+
+def stream_composite_risk(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Composite risk score of every account, kept current."""
+    root = root or scratch_path(spark, "stream-risk")
+    b = _bank(spark, base)
+    S_agg.composite_risk_stream(spark, _stream(spark, base, "transactions"), root)
+    return S_agg.composite_scores(spark, root, b.accounts, b.customers)
+
+
+def stream_rule_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """High Value, Night-Time and Unusual Merchant alerts raised as transactions arrive."""
+    root = root or scratch_path(spark, "stream-rule-alerts")
+    S_alerts.rule_alerts_stream(spark, _stream(spark, base, "transactions"),
+                                read_table(spark, base, "fraud_alerts"), root)
+    return S_alerts.streamed_alerts(spark, root)
+
+
+def stream_repeated_failed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Repeated Failed Attempts alerts raised as failures arrive."""
+    root = root or scratch_path(spark, "stream-repeated-failed")
+    S_alerts.repeated_failed_stream(spark, _stream(spark, base, "transactions"),
+                                    read_table(spark, base, "fraud_alerts"), root)
+    return S_alerts.streamed_alerts(spark, root)
+
+
+def stream_alert_summary(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Alerts enriched for BI as they are raised."""
+    root = root or scratch_path(spark, "stream-alert-summary")
+    b = _bank(spark, base)
+    out = f"{root}/bi"
+    S_alerts.alert_summary_stream(spark, _stream(spark, base, "fraud_alerts"), b.transactions,
+                                  b.accounts, b.customers, out, root)
+    schema_ = views.export_alert_summary(b.fraud_alerts, b.transactions, b.accounts,
+                                         b.customers).schema
+    return S_alerts.enriched_alerts(spark, out, schema_)
+
+
+def stream_rapid_burst(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Rapid bursts kept exact as transactions arrive, late rows included."""
+    root = root or scratch_path(spark, "stream-burst")
+    S_seq.rapid_burst_stream(spark, _stream(spark, base, "transactions"), root)
+    return S_seq.streamed_bursts(spark, root)
+
+
+def stream_geo_velocity(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """City hops kept exact as transactions arrive out of order."""
+    root = root or scratch_path(spark, "stream-geo")
+    S_seq.geo_velocity_stream(spark, _stream(spark, base, "transactions"), root)
+    return S_seq.streamed_hops(spark, root)
+
+
+def stream_landing_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Landed files loaded as they arrive; the per-file report."""
+    root = root or scratch_path(spark, "stream-landing")
+    loader = S_landing.landing_feed_stream(spark, _stream(spark, base, "feed_lines"), root)
+    report = loader.report()
+    return report if report is not None else spark.createDataFrame([], landing.REPORT_SCHEMA)

@@ -11,8 +11,11 @@ import pytest
 from conftest import data_dir, duck_for
 from ledgerwatch import compare
 from ledgerwatch import entrypoints as E
-from ledgerwatch.operators import (dedup, detectors, kpi, quality, ranks, risk, rules, sequences,
-                                   trends, views)
+from ledgerwatch.operators import (dedup, detectors, kpi, quality, ranks, rings, risk, rules,
+                                   sequences, trends, views)
+from ledgerwatch.streaming import aggregates as S_agg
+from ledgerwatch.streaming import alerts as S_alerts
+from ledgerwatch.streaming import sequences as S_seq
 
 CASES = [
     ("total_customers", E.total_customers, kpi.TOTAL_CUSTOMERS_SQL),
@@ -72,6 +75,17 @@ CASES = [
     ("data_quality_report", E.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     ("transactions_deduplicated", E.transactions_deduplicated,
      dedup.TRANSACTIONS_DEDUPLICATED_SQL),
+    ("device_ring_components", E.device_ring_components, rings.DEVICE_RING_COMPONENTS_SQL),
+    ("ring_risk_summary", E.ring_risk_summary, rings.RING_RISK_SUMMARY_SQL),
+    ("stream_account_balance", E.stream_account_balance, S_agg.STREAM_ACCOUNT_BALANCE_SQL),
+    ("stream_daily_alert_counts", E.stream_daily_alert_counts,
+     S_agg.STREAM_DAILY_ALERT_COUNTS_SQL),
+    ("stream_composite_risk", E.stream_composite_risk, risk.COMPOSITE_RISK_ALL_ACCOUNTS_SQL),
+    ("stream_rule_alerts", E.stream_rule_alerts, S_alerts.STREAM_RULE_ALERTS_SQL),
+    ("stream_repeated_failed", E.stream_repeated_failed, S_alerts.STREAM_REPEATED_FAILED_SQL),
+    ("stream_alert_summary", E.stream_alert_summary, views.EXPORT_ALERT_SUMMARY_SQL),
+    ("stream_rapid_burst", E.stream_rapid_burst, S_seq.STREAM_RAPID_BURST_SQL),
+    ("stream_geo_velocity", E.stream_geo_velocity, S_seq.STREAM_GEO_VELOCITY_SQL),
 ]
 
 # The reference SQL averages decimals in double precision; the jobs average

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import (approx, dedup, detectors, kpi, quality, ranks, rings, risk,
-                                   rules, sequences, trends, views)
+from ledgerwatch.operators import (approx, dedup, detectors, kpi, model, quality, ranks, rings,
+                                   risk, rules, sequences, trends, views)
 from ledgerwatch import schema
+from ledgerwatch.jobs import bi_refresh as bi_refresh_job
+from ledgerwatch.jobs import profile_upsert
 from ledgerwatch.session import scratch_path, work_root
 from ledgerwatch.streaming import aggregates as S_agg
 from ledgerwatch.streaming import alerts as S_alerts
@@ -472,3 +474,30 @@ def stream_landing_feed(spark: SparkSession, base: str, root: str | None = None)
     loader = S_landing.landing_feed_stream(spark, _stream(spark, base, "feed_lines"), root)
     report = loader.report()
     return report if report is not None else spark.createDataFrame([], landing.REPORT_SCHEMA)
+
+
+# Model ----------------------------------------------------------------------------
+
+def transaction_alert_model(spark: SparkSession, base: str) -> DataFrame:
+    """Flag probability of every transaction, learnt from past alerts."""
+    work_root(spark)
+    b = _bank(spark, base)
+    return model.transaction_alert_model(b.transactions, b.fraud_alerts)
+
+
+def risk_profile_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Account risk profile table merged from streamed transactions and alerts."""
+    root = root or scratch_path(spark, "profile-upsert")
+    b = _bank(spark, base)
+    table = profile_upsert.risk_profile_upsert(
+        spark, _stream(spark, base, "transactions"), _stream(spark, base, "fraud_alerts"),
+        b.accounts, b.customers, root)
+    return table.current()
+
+
+def bi_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Nightly run: load landed files, raise alerts, rewrite the three BI exports."""
+    root = root or scratch_path(spark, "bi-refresh")
+    work_root(spark)
+    return bi_refresh_job.bi_refresh(spark, _bank(spark, base),
+                                     read_table(spark, base, "feed_lines"), root)

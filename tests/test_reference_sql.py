@@ -86,6 +86,7 @@ CASES = [
     ("stream_alert_summary", E.stream_alert_summary, views.EXPORT_ALERT_SUMMARY_SQL),
     ("stream_rapid_burst", E.stream_rapid_burst, S_seq.STREAM_RAPID_BURST_SQL),
     ("stream_geo_velocity", E.stream_geo_velocity, S_seq.STREAM_GEO_VELOCITY_SQL),
+    ("risk_profile_upsert", E.risk_profile_upsert, views.ACCOUNT_RISK_PROFILE_VIEW_SQL),
 ]
 
 # The reference SQL averages decimals in double precision; the jobs average

@@ -83,7 +83,7 @@ class ProfileTable:
         new_a = batch.where("kind = 'a'").select(*[F.col(f"a_{c}").alias(c) for c in ALERT_COLS])
         (new_t.withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(BUCKETS)))
          .withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("bucket")
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/txn_store/{EPOCH}={epoch_id}"))
         write_epoch(new_a, f"{self.root}/alert_store", epoch_id)
         store_t = self.transactions()

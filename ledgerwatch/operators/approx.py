@@ -9,12 +9,14 @@ from ledgerwatch.functions.text import canon
 from ledgerwatch.operators.common import txns
 
 
-def account_activity_approx(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def account_activity_approx(transactions: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per account: exact transaction count, estimated distinct devices, cities and IPs.
 
     Distinct estimates need no dedup (copies add no new values); the count
     does, so it comes from the once-per-txn_id rows.  HLL sketches merge
     map-side, so the hot account costs one sketch per task, not its rows.
+    ``rsd`` 0.015 keeps 5% at more than three standard errors; below a few
+    thousand distinct values the sketch's linear counting is near exact.
     """
     counts = (txns(transactions, ["account_id"]).groupBy("account_id")
               .agg(F.count(F.lit(1)).alias("txn_count")))

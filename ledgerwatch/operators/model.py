@@ -65,7 +65,7 @@ def _pipeline() -> Pipeline:
     scale = StandardScaler(inputCol="num_raw", outputCol="num", withMean=True, withStd=True)
     assemble = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["num"],
                                outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[*idx, ohe, num, scale, assemble, lr])
 
 

@@ -155,7 +155,8 @@ def load_report(feed_lines: DataFrame) -> DataFrame:
 class LandingLoader:
     """Loads landed files into typed tables under ``root``, each file exactly once.
 
-    Every run is one batch ``n``: good rows go to ``tables/<table>/batch=n``
+    Every run is one batch ``n``: lines are parsed once into a staging folder,
+    then good rows go to ``tables/<table>/batch=n``
     (one row per key: keys already loaded or repeated in the batch are
     skipped), bad lines to ``quarantine/batch=n`` and the per-file report to
     ``files/batch=n``; the marker ``_commits/n`` makes the batch visible.
@@ -201,7 +202,15 @@ class LandingLoader:
         known = self.report()
         if known is not None:
             feed_lines = feed_lines.join(known.select("file_name"), "file_name", "left_anti")
-        status, parsed, bad = classify(feed_lines)
+        status, parsed, _ = classify(feed_lines)
+        stage = f"{self.root}/_staging/batch={n}"
+        status.write.mode("overwrite").parquet(f"{stage}/status")
+        status = self.spark.read.parquet(f"{stage}/status")
+        for name, df in parsed.items():
+            df.write.mode("overwrite").parquet(f"{stage}/{name}")
+        parsed = {name: self.spark.read.schema(df.schema).parquet(f"{stage}/{name}")
+                  for name, df in parsed.items()}
+        bad = None
         for name, df in parsed.items():
             key = KEYS[name]
             good = df.where(F.col("reason").isNull()).select(*FEED_TABLES[name].fieldNames())
@@ -210,6 +219,9 @@ class LandingLoader:
             if existing is not None:
                 good = good.join(existing.select(key), key, "left_anti")
             good.write.mode("overwrite").parquet(f"{self.root}/tables/{name}/batch={n}")
+            part = df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line",
+                                                                "reason")
+            bad = part if bad is None else bad.unionByName(part)
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={n}")
         file_report(status, parsed).write.mode("overwrite").parquet(f"{self.root}/files/batch={n}")
         write_marker(self.spark, f"{self.root}/_commits/{n}", "committed")

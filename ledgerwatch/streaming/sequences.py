@@ -1,7 +1,7 @@
 """Sequence streams (bursts, city hops) that stay exact under late rows.
 
 Each micro-batch appends its new transactions (deduplicated by txn_id in the
-state store) to an event table partitioned by day, then recomputes the rows
+state store) to an event table partitioned by month (pruned on read), then recomputes the rows
 whose result a new row can change: for a new row on day d, bursts of days
 d-1 and d, city hops of days d and d+1, with one day on either side as
 context.  The batch operators do the recompute, so stream and batch answers
@@ -23,16 +23,22 @@ from ledgerwatch.streaming.common import (EPOCH, for_each_batch, latest_per_key,
                                           write_epoch)
 
 DAY = "txn_date"
+MONTH = "txn_month"
 EVENT_COLUMNS = ["txn_id", "account_id", "txn_time", "location_city"]
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
     log = f"{root}/events"
     schema = T.StructType([f for f in S.TRANSACTIONS.fields if f.name in EVENT_COLUMNS]
-                          + [T.StructField(EPOCH, T.LongType()), T.StructField(DAY, T.DateType())])
+                          + [T.StructField(EPOCH, T.LongType()), T.StructField(MONTH, T.StringType())])
     if not exists(spark, log):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", log).parquet(f"{log}/{EPOCH}=*")
+    return (spark.read.schema(schema).option("basePath", log).parquet(f"{log}/{EPOCH}=*")
+            .withColumn(DAY, F.to_date("txn_time")))
+
+
+def _month_of(day: F.Column) -> F.Column:
+    return F.date_format(day, "yyyy-MM")
 
 
 def _days_around(new: DataFrame, offsets: list[int], name: str) -> DataFrame:
@@ -43,12 +49,16 @@ def _days_around(new: DataFrame, offsets: list[int], name: str) -> DataFrame:
 
 def _recompute(spark: SparkSession, root: str, new: DataFrame, epoch_id: int,
                target_offsets: list[int], compute) -> None:
-    (new.select(*EVENT_COLUMNS).withColumn(DAY, F.to_date("txn_time"))
+    (new.select(*EVENT_COLUMNS).withColumn(MONTH, _month_of(F.to_date("txn_time")))
      .withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-     .write.mode("overwrite").partitionBy(DAY).parquet(f"{root}/events/{EPOCH}={epoch_id}"))
+     .repartition(MONTH).write.mode("overwrite").partitionBy(MONTH)
+     .parquet(f"{root}/events/{EPOCH}={epoch_id}"))
     events = _events(spark, root).drop(EPOCH)
     context_days = sorted({o + d for o in target_offsets for d in (-1, 0, 1)})
-    context = events.join(_days_around(new, context_days, DAY), ["account_id", DAY], "left_semi")
+    around = _days_around(new, context_days, DAY)
+    months = around.select(_month_of(DAY).alias(MONTH)).distinct()
+    context = (events.join(months, MONTH, "left_semi")
+               .join(around, ["account_id", DAY], "left_semi").drop(MONTH))
     targets = context.join(_days_around(new, target_offsets, DAY), ["account_id", DAY],
                            "left_semi")
     write_epoch(compute(context, targets), f"{root}/results", epoch_id)

@@ -47,17 +47,26 @@ def _days_around(new: DataFrame, offsets: list[int], name: str) -> DataFrame:
                        .alias(name)).distinct()
 
 
-def _recompute(spark: SparkSession, root: str, new: DataFrame, epoch_id: int,
-               target_offsets: list[int], compute) -> None:
-    (new.select(*EVENT_COLUMNS).withColumn(MONTH, _month_of(F.to_date("txn_time")))
+def _recompute(spark: SparkSession, root: str, batch: DataFrame, epoch_id: int,
+               target_offsets: list[int], compute, month_spread: int = 8) -> None:
+    # One month of a large batch is spread over ``month_spread`` account
+    # slices, so no write task holds a whole month.
+    epoch_path = f"{root}/events/{EPOCH}={epoch_id}"
+    (batch.select(*EVENT_COLUMNS).withColumn(MONTH, _month_of(F.to_date("txn_time")))
      .withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-     .repartition(MONTH).write.mode("overwrite").partitionBy(MONTH)
-     .parquet(f"{root}/events/{EPOCH}={epoch_id}"))
-    events = _events(spark, root).drop(EPOCH)
+     .repartition(MONTH, F.pmod(F.xxhash64("account_id"), F.lit(month_spread)))
+     .write.mode("overwrite").partitionBy(MONTH).parquet(epoch_path))
+    # The written epoch stands in for the batch from here on, so the
+    # streaming plan (source scan and state-store dedup) runs once.
+    events = _events(spark, root)
+    new = events.where(F.col(EPOCH) == epoch_id).drop(EPOCH)
+    events = events.drop(EPOCH)
     context_days = sorted({o + d for o in target_offsets for d in (-1, 0, 1)})
     around = _days_around(new, context_days, DAY)
-    months = around.select(_month_of(DAY).alias(MONTH)).distinct()
-    context = (events.join(months, MONTH, "left_semi")
+    # The months a batch touches are a handful of values; as literals they
+    # prune the event store's month folders at listing time.
+    months = [r[0] for r in around.select(_month_of(DAY)).distinct().collect()]
+    context = (events.where(F.col(MONTH).isin(months))
                .join(around, ["account_id", DAY], "left_semi").drop(MONTH))
     targets = context.join(_days_around(new, target_offsets, DAY), ["account_id", DAY],
                            "left_semi")

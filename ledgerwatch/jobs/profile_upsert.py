@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from ledgerwatch import schema as S
 from ledgerwatch.operators.views import account_risk_profile_view
 from ledgerwatch.session import exists
-from ledgerwatch.streaming.common import (EPOCH, for_each_batch, latest_per_key, read_log,
-                                          write_epoch)
+from ledgerwatch.streaming.common import (EPOCH, compact_log, for_each_batch, latest_per_key,
+                                          read_log, snapshot_epoch, write_epoch)
 
 BUCKETS = 64
 TXN_COLS = ["txn_id", "account_id", "amount", "txn_type", "txn_time", "location_city",
@@ -54,14 +54,8 @@ class ProfileTable:
         self.accounts, self.customers = accounts, customers
 
     def _store(self, name: str, schema: T.StructType, partition: str | None = None) -> DataFrame:
-        path = f"{self.root}/{name}"
-        fields = schema.fields + [T.StructField(EPOCH, T.LongType())]
-        if partition:
-            fields.append(T.StructField(partition, T.IntegerType()))
-        full = T.StructType(fields)
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", path).parquet(f"{path}/{EPOCH}=*")
+        parts = [T.StructField(partition, T.IntegerType())] if partition else None
+        return read_log(self.spark, f"{self.root}/{name}", schema, parts)
 
     def transactions(self) -> DataFrame:
         return self._store("txn_store", S.TRANSACTIONS, "bucket").drop(EPOCH)
@@ -71,7 +65,8 @@ class ProfileTable:
 
     def seed(self) -> None:
         """Every owned account with empty measures (epoch -1), written once."""
-        if exists(self.spark, f"{self.root}/profile/{EPOCH}=-1"):
+        log = f"{self.root}/profile"
+        if exists(self.spark, f"{log}/{EPOCH}=-1") or snapshot_epoch(self.spark, log) is not None:
             return
         empty_t = self.spark.createDataFrame([], S.TRANSACTIONS)
         empty_a = self.spark.createDataFrame([], S.FRAUD_ALERTS)
@@ -99,12 +94,22 @@ class ProfileTable:
         rows = account_risk_profile_view(accts, self.customers, t, a, publish=False)
         write_epoch(rows, f"{self.root}/profile", epoch_id)
 
-    def current(self) -> DataFrame:
-        """The profile table: latest merged row per account."""
-        schema = account_risk_profile_view(
+    def _profile_schema(self) -> T.StructType:
+        return account_risk_profile_view(
             self.accounts, self.customers, self.spark.createDataFrame([], S.TRANSACTIONS),
             self.spark.createDataFrame([], S.FRAUD_ALERTS), publish=False).schema
-        return latest_per_key(read_log(self.spark, f"{self.root}/profile", schema), ["account_id"])
+
+    def current(self) -> DataFrame:
+        """The profile table: latest merged row per account."""
+        return latest_per_key(read_log(self.spark, f"{self.root}/profile", self._profile_schema()),
+                              ["account_id"])
+
+    def compact(self) -> None:
+        """Fold the stores and the profile log into snapshots (runs beside the stream)."""
+        compact_log(self.spark, f"{self.root}/txn_store", S.TRANSACTIONS,
+                    partitions=[T.StructField("bucket", T.IntegerType())])
+        compact_log(self.spark, f"{self.root}/alert_store", S.FRAUD_ALERTS)
+        compact_log(self.spark, f"{self.root}/profile", self._profile_schema(), keys=["account_id"])
 
 
 def risk_profile_upsert(spark: SparkSession, txn_stream: DataFrame, alert_stream: DataFrame,

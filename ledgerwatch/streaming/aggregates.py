@@ -15,7 +15,8 @@ from ledgerwatch import schema as S
 from ledgerwatch.functions.text import canon, canonical_enum, text_eq, text_in
 from ledgerwatch.operators.common import owners
 from ledgerwatch.operators.risk import RISKY_MERCHANTS, score_accounts
-from ledgerwatch.streaming.common import for_each_batch, latest_per_key, read_log, write_epoch
+from ledgerwatch.streaming.common import (compact_log, for_each_batch, latest_per_key, read_log,
+                                          write_epoch)
 
 BALANCE_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("txn_count", T.LongType()),
@@ -131,6 +132,20 @@ def composite_scores(spark: SparkSession, root: str, accounts: DataFrame,
                     "failed_count", "composite_risk_score", "risk_category"))
 
 
+# Key columns of each keyed log, for compaction.
+LOG_KEYS = {
+    "balances": (BALANCE_SCHEMA, ["account_id"]),
+    "daily_alert_counts": (DAILY_SCHEMA, ["alert_date", "fraud_type"]),
+    "composite_risk": (COMPONENT_SCHEMA, ["account_id"]),
+}
+
+
+def compact_aggregate_log(spark: SparkSession, root: str, kind: str) -> int | None:
+    """Fold the log of the ``kind`` stream under ``root`` (a LOG_KEYS name) into a snapshot."""
+    schema, keys = LOG_KEYS[kind]
+    return compact_log(spark, f"{root}/log", schema, keys=keys)
+
+
 STREAM_ACCOUNT_BALANCE_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transactions)
 SELECT account_id, count(*) AS txn_count,

@@ -13,7 +13,8 @@ from ledgerwatch.functions.text import text_eq
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators.common import owners, txns
 from ledgerwatch.operators.views import alert_summary_columns
-from ledgerwatch.streaming.common import for_each_batch, read_log, run_to_end, write_epoch
+from ledgerwatch.streaming.common import (compact_log, for_each_batch, read_log, run_to_end,
+                                          write_epoch)
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("fraud_type", T.StringType()),
@@ -49,6 +50,11 @@ def streamed_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, f"{root}/alerts", ALERT_SCHEMA).drop("epoch")
 
 
+def compact_alerts(spark: SparkSession, root: str) -> int | None:
+    """Merge the epoch files of an alert stream's output into one snapshot."""
+    return compact_log(spark, f"{root}/alerts", ALERT_SCHEMA)
+
+
 _FAILED_OUT = T.StructType([T.StructField("account_id", T.LongType()),
                             T.StructField("txn_id", T.LongType())])
 _FAILED_STATE = T.StructType([T.StructField("failed", T.LongType()),

@@ -5,6 +5,13 @@ Sinks are written per micro-batch from ``foreachBatch`` into
 not commit it, and a replay rewrites the same folder with the same rows, so
 every epoch lands exactly once.  Keyed results are read back as the row of
 the latest epoch per key; additive results as the sum over epochs.
+
+A log grows by one folder per micro-batch.  :func:`compact_log` folds every
+committed epoch into one snapshot (``<log>/_snapshot/upto=<n>``): the latest
+row per key for keyed logs, the plain rows for append-only logs.  Readers
+then take the snapshot plus the epochs after it, so a read scans the tail,
+not the whole history.  Epoch folders covered by a snapshot are never read
+again and may be removed by the storage retention policy.
 """
 
 from __future__ import annotations
@@ -15,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.session import exists
+from ledgerwatch.session import exists, list_dir
 
 EPOCH = "epoch"
+SNAPSHOT = "_snapshot"
+UPTO = "upto"
 
 
 def stream_source_path(base: str, name: str) -> str:
@@ -42,21 +51,90 @@ def write_epoch(df: DataFrame, log: str, epoch_id: int) -> None:
         .parquet(f"{log}/{EPOCH}={epoch_id}")
 
 
-def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
-    """All epochs of a log (empty with ``schema`` plus epoch when nothing was written)."""
-    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
-    if not exists(spark, log):
+def _numbered(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix) + 1:]) for n in names if n.startswith(prefix + "="))
+
+
+def snapshot_epoch(spark: SparkSession, log: str) -> int | None:
+    """Last epoch folded into the newest complete snapshot of ``log`` (None when none)."""
+    root = f"{log}/{SNAPSHOT}"
+    for upto in reversed(_numbered(list_dir(spark, root), UPTO)):
+        if exists(spark, f"{root}/{UPTO}={upto}/_SUCCESS"):
+            return upto
+    return None
+
+
+def last_committed_epoch(spark: SparkSession, log: str) -> int | None:
+    """Newest epoch whose write finished.  Epochs run in order, so all before it did too."""
+    for epoch in reversed(_numbered(list_dir(spark, log), EPOCH)):
+        if exists(spark, f"{log}/{EPOCH}={epoch}/_SUCCESS"):
+            return epoch
+    return None
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType,
+             partitions: list[T.StructField] | None = None) -> DataFrame:
+    """All rows of a log: its snapshot plus the epochs after it.
+
+    The result has ``schema``, the epoch and the ``partitions`` columns (folders
+    inside each epoch), and is empty when nothing was written.
+    """
+    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())] + (partitions or []))
+    names = list_dir(spark, log)
+    parts = []
+    if _numbered(names, EPOCH):
+        parts.append(spark.read.schema(full).option("basePath", log).parquet(f"{log}/{EPOCH}=*"))
+    upto = snapshot_epoch(spark, log) if SNAPSHOT in names else None
+    if upto is not None:
+        snap = f"{log}/{SNAPSHOT}/{UPTO}={upto}"
+        parts = [p.where(F.col(EPOCH) > upto) for p in parts]
+        parts.append(spark.read.schema(full).option("basePath", snap).parquet(snap))
+    if not parts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", log).parquet(f"{log}/{EPOCH}=*")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], keep_epoch: bool = False) -> DataFrame:
     """The row of the latest epoch for each key (one partial aggregate, no window)."""
-    values = [c for c in df.columns if c not in keys and c != EPOCH]
+    values = [c for c in df.columns if c not in keys and (keep_epoch or c != EPOCH)]
+    if keep_epoch and EPOCH not in values:
+        values.append(EPOCH)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
+def compact_log(spark: SparkSession, log: str, schema: T.StructType,
+                keys: list[str] | None = None, partitions: list[T.StructField] | None = None,
+                spread: int = 8) -> int | None:
+    """Fold every committed epoch of ``log`` into a new snapshot; returns its last epoch.
+
+    Keyed logs (``keys`` given) keep only the latest row per key, with the epoch
+    it came from, so readers resolve snapshot and tail rows the same way.
+    Append-only logs keep all rows; compaction then only merges small files.
+    Partitioned logs are written per partition value, each value spread over
+    ``spread`` tasks so that no task writes a whole hot partition.  Safe to run
+    while the stream runs: epochs written after the chosen one stay in the tail.
+    """
+    upto = last_committed_epoch(spark, log)
+    done = snapshot_epoch(spark, log)
+    if upto is None or (done is not None and upto <= done):
+        return done
+    rows = read_log(spark, log, schema, partitions).where(F.col(EPOCH) <= upto)
+    if keys:
+        rows = latest_per_key(rows, keys, keep_epoch=True)
+    pcols = [f.name for f in partitions or []]
+    writer = rows.select(*[f.name for f in schema.fields], EPOCH, *pcols)
+    if pcols:
+        spread_by = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), F.lit(spread))
+        writer = writer.repartition(*[F.col(c) for c in pcols], spread_by)
+    (writer.write.mode("overwrite").partitionBy(*pcols)
+     .parquet(f"{log}/{SNAPSHOT}/{UPTO}={upto}"))
+    return upto
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

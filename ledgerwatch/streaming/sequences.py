@@ -18,22 +18,20 @@ from pyspark.sql import types as T
 
 from ledgerwatch import schema as S
 from ledgerwatch.operators.sequences import burst_counts, city_hops
-from ledgerwatch.session import exists
-from ledgerwatch.streaming.common import (EPOCH, for_each_batch, latest_per_key, read_log,
-                                          write_epoch)
+from ledgerwatch.streaming.common import (EPOCH, compact_log, for_each_batch, latest_per_key,
+                                          read_log, write_epoch)
 
 DAY = "txn_date"
 MONTH = "txn_month"
 EVENT_COLUMNS = ["txn_id", "account_id", "txn_time", "location_city"]
 
 
+EVENT_SCHEMA = T.StructType([f for f in S.TRANSACTIONS.fields if f.name in EVENT_COLUMNS])
+MONTH_FIELD = T.StructField(MONTH, T.StringType())
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    log = f"{root}/events"
-    schema = T.StructType([f for f in S.TRANSACTIONS.fields if f.name in EVENT_COLUMNS]
-                          + [T.StructField(EPOCH, T.LongType()), T.StructField(MONTH, T.StringType())])
-    if not exists(spark, log):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", log).parquet(f"{log}/{EPOCH}=*")
+    return (read_log(spark, f"{root}/events", EVENT_SCHEMA, [MONTH_FIELD])
             .withColumn(DAY, F.to_date("txn_time")))
 
 
@@ -134,6 +132,15 @@ def streamed_hops(spark: SparkSession, root: str) -> DataFrame:
                                                "time_from", "time_to", "minutes_apart")
 
 
+def compact_sequences(spark: SparkSession, root: str, result_schema: T.StructType) -> None:
+    """Fold the event store and the result log of a burst or city-hop stream into snapshots.
+
+    ``result_schema`` is BURST_RESULT or HOP_RESULT, matching the stream under ``root``.
+    """
+    compact_log(spark, f"{root}/events", EVENT_SCHEMA, partitions=[MONTH_FIELD])
+    compact_log(spark, f"{root}/results", result_schema, keys=["txn_id"])
+
+
 STREAM_RAPID_BURST_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transactions)
 SELECT t1.txn_id, t1.account_id, t1.txn_time, count(t2.txn_id) + 1 AS transactions_in_window

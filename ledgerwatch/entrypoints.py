@@ -7,6 +7,8 @@ take DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import (approx, dedup, detectors, kpi, model, quality, ranks, rings,
@@ -293,7 +295,7 @@ def detect_and_alert(spark: SparkSession, base: str, store_root: str | None = No
     b = _bank(spark, base)
     store = rules.AlertStore(spark, b.fraud_alerts, store_root or scratch_path(spark, "alerts"))
     result = rules.detect_and_alert(spark, b.transactions, store)
-    print(result.message)
+    logging.getLogger(__name__).info(result.message)
     return result.counts
 
 

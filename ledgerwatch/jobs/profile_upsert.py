@@ -28,6 +28,7 @@ from ledgerwatch.streaming.common import (EPOCH, compact_log, for_each_batch, la
                                           read_log, snapshot_epoch, write_epoch)
 
 BUCKETS = 64
+BUCKET_SPREAD = 8
 TXN_COLS = ["txn_id", "account_id", "amount", "txn_type", "txn_time", "location_city",
             "device_id", "ip_address", "merchant_category", "status"]
 ALERT_COLS = ["alert_id", "txn_id", "fraud_type", "risk_score", "alert_time", "resolved", "notes"]
@@ -76,12 +77,21 @@ class ProfileTable:
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         new_t = batch.where("kind = 't'").select(*[F.col(f"t_{c}").alias(c) for c in TXN_COLS])
         new_a = batch.where("kind = 'a'").select(*[F.col(f"a_{c}").alias(c) for c in ALERT_COLS])
+        # A hot account fills one bucket, so each bucket is written by
+        # BUCKET_SPREAD tasks split on txn_id rather than by one.
         (new_t.withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(BUCKETS)))
          .withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .repartition("bucket", F.pmod(F.xxhash64("txn_id"), F.lit(BUCKET_SPREAD)))
+         .write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/txn_store/{EPOCH}={epoch_id}"))
         write_epoch(new_a, f"{self.root}/alert_store", epoch_id)
+        # The written epoch stands in for the batch from here on, so the
+        # streaming plan (sources and union) runs once.
         store_t = self.transactions()
+        new_t = self._store("txn_store", S.TRANSACTIONS, "bucket").where(F.col(EPOCH) == epoch_id) \
+            .select(*TXN_COLS)
+        new_a = self._store("alert_store", S.FRAUD_ALERTS).where(F.col(EPOCH) == epoch_id) \
+            .select(*ALERT_COLS)
         touched = (new_t.select("account_id")
                    .unionByName(store_t.join(new_a.select("txn_id"), "txn_id", "left_semi")
                                 .select("account_id"))

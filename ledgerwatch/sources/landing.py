@@ -107,6 +107,14 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     return p.withColumn("reason", reason).select("file_name", "line_no", "line", "reason", *names)
 
 
+def parse_accepted(lines: DataFrame, status: DataFrame) -> dict[str, DataFrame]:
+    """Parsed data lines (line 2 on) of accepted files, per target table."""
+    accepted = (lines.where(F.col("line_no") > 1)
+                .join(status.where("accepted").select("file_name"), "file_name", "left_semi"))
+    return {t: parse_table_lines(accepted.where(F.col("target_table") == t), t)
+            for t in FEED_TABLES}
+
+
 def classify(feed_lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Split a feed into (file status, parsed lines per table, bad lines).
 
@@ -114,10 +122,7 @@ def classify(feed_lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], Da
     """
     lines = clean_lines(feed_lines)
     status = file_status(lines)
-    accepted = (lines.where(F.col("line_no") > 1)
-                .join(status.where("accepted").select("file_name"), "file_name", "left_semi"))
-    parsed = {t: parse_table_lines(accepted.where(F.col("target_table") == t), t)
-              for t in FEED_TABLES}
+    parsed = parse_accepted(lines, status)
     bad = None
     for df in parsed.values():
         part = df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
@@ -202,10 +207,16 @@ class LandingLoader:
         known = self.report()
         if known is not None:
             feed_lines = feed_lines.join(known.select("file_name"), "file_name", "left_anti")
-        status, parsed, _ = classify(feed_lines)
+        # Staged once: cleaned lines by target table, then file status, then
+        # parsed lines per table, so the dedup shuffle and the header check
+        # run once and each table's parse reads only its own lines.
         stage = f"{self.root}/_staging/batch={n}"
-        status.write.mode("overwrite").parquet(f"{stage}/status")
+        cleaned = clean_lines(feed_lines)
+        cleaned.write.mode("overwrite").partitionBy("target_table").parquet(f"{stage}/lines")
+        lines = self.spark.read.schema(cleaned.schema).parquet(f"{stage}/lines")
+        file_status(lines).write.mode("overwrite").parquet(f"{stage}/status")
         status = self.spark.read.parquet(f"{stage}/status")
+        parsed = parse_accepted(lines, status)
         for name, df in parsed.items():
             df.write.mode("overwrite").parquet(f"{stage}/{name}")
         parsed = {name: self.spark.read.schema(df.schema).parquet(f"{stage}/{name}")

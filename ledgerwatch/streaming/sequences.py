@@ -47,12 +47,12 @@ def _days_around(new: DataFrame, offsets: list[int], name: str) -> DataFrame:
 
 def _recompute(spark: SparkSession, root: str, batch: DataFrame, epoch_id: int,
                target_offsets: list[int], compute, month_spread: int = 8) -> None:
-    # One month of a large batch is spread over ``month_spread`` account
-    # slices, so no write task holds a whole month.
+    # One month of a large batch is spread over ``month_spread`` txn_id
+    # slices, so no write task holds a whole month or a hot account's month.
     epoch_path = f"{root}/events/{EPOCH}={epoch_id}"
     (batch.select(*EVENT_COLUMNS).withColumn(MONTH, _month_of(F.to_date("txn_time")))
      .withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-     .repartition(MONTH, F.pmod(F.xxhash64("account_id"), F.lit(month_spread)))
+     .repartition(MONTH, F.pmod(F.xxhash64("txn_id"), F.lit(month_spread)))
      .write.mode("overwrite").partitionBy(MONTH).parquet(epoch_path))
     # The written epoch stands in for the batch from here on, so the
     # streaming plan (source scan and state-store dedup) runs once.

@@ -117,6 +117,8 @@ def compact_log(spark: SparkSession, log: str, schema: T.StructType,
     Partitioned logs are written per partition value, each value spread over
     ``spread`` tasks so that no task writes a whole hot partition.  Safe to run
     while the stream runs: epochs written after the chosen one stay in the tail.
+    Finished epochs are recognised by Spark's ``_SUCCESS`` marker (written by
+    default); where markers are switched off, nothing is compacted.
     """
     upto = last_committed_epoch(spark, log)
     done = snapshot_epoch(spark, log)

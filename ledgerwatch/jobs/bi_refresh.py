@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import schema as S
@@ -63,12 +63,11 @@ def bi_refresh(spark: SparkSession, bank: Bank, feed_lines: DataFrame, root: str
     }
     counts = [("new_alerts", result.inserted)]
     for name, df in exports.items():
-        # Rows are counted as they are written (an observed metric), so the
-        # export is not read back just to count it.
-        written = Observation(f"export_{name}")
-        views.write_csv(df.observe(written, F.count(F.lit(1)).alias("rows")),
-                        f"{run_dir}/exports/{name}")
-        counts.append((f"export_{name}", int(written.get["rows"])))
+        # Counted from the written files: an observed metric would avoid the
+        # read, but it leaves the session unable to serialize fitted ML models.
+        path = f"{run_dir}/exports/{name}"
+        views.write_csv(df, path)
+        counts.append((f"export_{name}", spark.read.option("header", True).csv(path).count()))
     write_marker(spark, f"{root}/CURRENT", f"{run_dir}/exports\n{dt.datetime.now().isoformat()}")
     report = loader.report()
     landed = report.agg(F.coalesce(F.sum("good_lines"), F.lit(0))).first()[0] if report is not None else 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, decision_list, markov_lm, mixing, ngram_join, permutation_index, sharding, toxicity, warc
+from ledgerwatch.llm import bpe, decision_list, line_dedup, markov_lm, mixing, ngram_join, permutation_index, sharding, toxicity, warc
 
 
 def _key_remainder(n: int) -> Column:
@@ -64,7 +64,7 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of the other folds."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
     field = toxicity.train(toxicity_training_rows(docs, spark.read.parquet(f"{base}/labels.parquet")))
-    return toxicity.tag_texts(docs, field).select(
+    return toxicity.tag_texts(docs, field).select("row.*", "score", "spans").select(
         "doc_id", (_key_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 
 
@@ -96,3 +96,8 @@ def mix_languages(spark: SparkSession, base: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return ngram_join.link_documents(spark.read.parquet(f"{base}/documents.parquet"))
+
+
+def dedup_document_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that a document before it has alike."""
+    return line_dedup.dedup_lines(spark.read.parquet(f"{base}/documents.parquet"))

@@ -10,7 +10,7 @@ not all tokens are clean gives the document's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from zlib import crc32
 
@@ -175,8 +175,8 @@ def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def tag_texts(docs: DataFrame, field: Field) -> DataFrame:
-    """(doc_id, score, spans) per row of ``docs``.
+def tag_texts(docs: DataFrame, field: Field, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """(row, score, spans) per row of ``docs``, where ``row`` is a struct of the columns to ``carry``.
 
     ``spans`` holds the [start, end) character offsets of offending tokens.  A
     null, empty or blank text has no spans and the lowest score there is.
@@ -195,8 +195,8 @@ def tag_texts(docs: DataFrame, field: Field) -> DataFrame:
                 found = np.bincount(np.repeat(np.arange(b - a), sizes), toxic > 0.5, b - a) > 0
                 spans = [[{"start": s, "end": e} for s, e in _spans(texts[k], toxic[ends[k] - sizes[k] : ends[k]])] if found[k] else []
                          for k in range(b - a)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(now.score(np.clip(odds, -20, 20))), pa.array(spans, pa.list_(place))],
-                                                 ["doc_id", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([batch["row"][a:b], pa.array(now.score(np.clip(odds, -20, 20))), pa.array(spans, pa.list_(place))],
+                                                 ["row", "score", "spans"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>")
+    rows = docs.select(F.struct(*carry).alias("row"), "text")
+    return rows.mapInArrow(run, rows.select("row").schema.add("score", "double").add("spans", "array<struct<start:int,end:int>>"))

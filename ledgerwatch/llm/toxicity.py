@@ -199,4 +199,4 @@ def tag_texts(docs: DataFrame, field: Field, carry: Sequence[str] = ("doc_id",))
                                                  ["row", "score", "spans"])
 
     rows = docs.select(F.struct(*carry).alias("row"), "text")
-    return rows.mapInArrow(run, rows.select("row").schema.add("score", "double").add("spans", "array<struct<start:int,end:int>>"))
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>")

@@ -25,7 +25,10 @@ from ledgerwatch.plans.components import connected_components
 from ledgerwatch.session import scratch_path
 
 SHINGLE, SIMILAR = 10, 0.75
-ROWS, BANDS = 4, 14
+# Values in a signature, and in each of its bands; the bands cut the signature twice, in two orders.
+SIGNATURE, ROWS = 32, 4
+ORDERS = np.stack([np.arange(SIGNATURE), np.random.default_rng(6).permutation(SIGNATURE)])
+BANDS = len(ORDERS) * SIGNATURE // ROWS
 # Shorter lines are left alone.
 LEAST_CHARS = 30
 # Entries of bands that one task compares.
@@ -33,21 +36,24 @@ FRAGMENT_ENTRIES = 3_000_000
 # The filter for candidate lines has so many 64-bit words, whatever the corpus.
 FILTER_WORDS = 1 << 18
 BATCH_BYTES = 4_000_000
-# Odd factors, one for each row of a signature.
-FACTORS = np.random.default_rng(5).integers(1, 1 << 31, ROWS * BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
+# Shingles that are hashed together, few enough for a processor's cache.
+BLOCK = 1 << 16
+# Odd factors, one for each value of a signature.
+FACTORS = np.random.default_rng(5).integers(1, 1 << 31, SIGNATURE, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lines' shingles in a row, and where each line's begin."""
-    chars = np.frombuffer("".join(lines).lower().encode("utf-32-le", "replace"), np.uint32)
-    sizes = np.fromiter((len(x.lower()) for x in lines), np.int64, len(lines))
+    lines = [x.lower() for x in lines]
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     one = chars * np.uint32(0x9E3779B1)
     one ^= one >> np.uint32(15)
     n = len(one) - SHINGLE + 1
-    rolled = one[:n].copy()
-    for k in range(1, SHINGLE):
-        rolled *= np.uint32(0x01000193)
-        rolled += one[k : k + n]
+    # Windows of two, four and eight characters, then of ten.
+    two = one[:-1] * np.uint32(0x01000193) + one[1:]
+    four = two[:-2] * np.uint32(0x2F0B4F47) + two[2:]
+    rolled = (four[:-4] * np.uint32(0x5BD1E995) + four[4:])[:n] * np.uint32(0x1B873593) + two[8 : 8 + n]
     rolled ^= rolled >> np.uint32(16)
     rolled *= np.uint32(0x85EBCA6B)
     rolled ^= rolled >> np.uint32(13)
@@ -62,12 +68,19 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def band_values(lines: list[str]) -> np.ndarray:
     """A 64-bit value for each line and band of its signature; lines have SHINGLE characters at least."""
     hashes, starts = _shingles(lines)
-    least = np.stack([np.minimum.reduceat(hashes * f, starts[:-1]) for f in FACTORS], 1).astype(np.uint64)
+    least = np.empty((SIGNATURE, len(lines)), np.uint32)
+    cuts = np.unique(np.append(np.searchsorted(starts[:-1], np.arange(0, len(hashes), BLOCK)), len(lines))).tolist()
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        some, at = hashes[starts[a] : starts[b]], starts[a:b] - starts[a]
+        product = np.empty_like(some)
+        for k, factor in enumerate(FACTORS):
+            np.multiply(some, factor, out=product)
+            least[k, a:b] = np.minimum.reduceat(product, at)
     out = np.empty((len(lines), BANDS), np.uint64)
-    for b in range(BANDS):
+    for b, rows in enumerate(ORDERS.reshape(BANDS, ROWS)):
         value = np.full(len(lines), b + 1, np.uint64)
-        for r in range(ROWS):
-            value = (value ^ least[:, b * ROWS + r]) * np.uint64(0x9E3779B97F4A7C15)
+        for r in rows:
+            value = (value ^ least[r]) * np.uint64(0x9E3779B97F4A7C15)
             value ^= value >> np.uint64(31)
         out[:, b] = value
     return out
@@ -100,7 +113,7 @@ def _band(fragments: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in runs(batch["text"], BATCH_BYTES):
-                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_CHARS and len(x.lower()) == len(x)})
+                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_CHARS})
                 if not lines:
                     continue
                 keys = np.repeat(np.fromiter(map(line_key, lines), np.int64, len(lines)), BANDS)
@@ -126,17 +139,17 @@ def _join(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"a": left, "b": right})
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two lines' sets of character shingles."""
-    x, y = ({s[i : i + SHINGLE] for i in range(len(s) - SHINGLE + 1)} for s in (a.lower(), b.lower()))
-    return len(x & y) / len(x | y)
-
-
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Lines of very different lengths can't be similar enough.
-        keep = [min(len(x), len(y)) >= 0.5 * SIMILAR * max(len(x), len(y)) and jaccard(x, y) >= SIMILAR
-                for x, y in zip(batch["a_line"].to_pylist(), batch["b_line"].to_pylist(), strict=True)]
+    """The pairs whose sets of character shingles are similar enough."""
+    for batch in (b[k : k + 1000] for b in batches for k in range(0, len(b), 1000)):
+        lines = dict(zip(batch["a"].to_pylist() + batch["b"].to_pylist(), batch["a_line"].to_pylist() + batch["b_line"].to_pylist(), strict=True))
+        hashes, starts = _shingles(list(lines.values()))
+        ends = starts.tolist()
+        sets = {key: set(hashes[ends[k] : ends[k + 1]].tolist()) for k, key in enumerate(lines)}
+        keep = []
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            x, y = sets[a], sets[b]
+            keep.append(min(len(x), len(y)) >= SIMILAR * max(len(x), len(y)) and (both := len(x & y)) >= SIMILAR * (len(x) + len(y) - both))
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 

@@ -18,7 +18,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labels, doesn't reject."""
-    field = toxicity.train(queries.toxicity_training_rows(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    field = toxicity.train(docs, queries.toxicity_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return toxicity.tag_texts(docs, field, COLUMNS).where("score < 0.7").select("row.*")
 
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import coded, runs, words_of
@@ -32,6 +32,8 @@ PERCENT = 75
 GRAM_BITS, PART_BITS = 54, 3
 # N-grams that one fragment holds, and bits of the fewest fragments.
 FRAGMENT_GRAMS, LEAST_BITS = 4_000_000, 6
+# Sets of one group that are compared at once with others that may belong to it.
+BLOCK_SETS = 1000
 BATCH_BYTES = 4_000_000
 
 
@@ -135,9 +137,31 @@ def _links(pairs: DataFrame, parts: DataFrame) -> DataFrame:
             .where(100 * F.col("both") >= PERCENT * (F.col("a_n") + F.col("b_n") - F.col("both"))).select("a", "b"))
 
 
-def _alike(a: str, b: str):
-    """Whether two sets' sizes allow enough overlap."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _block_links(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Similar sets of two blocks that lie in different groups: for each of the left, one link to each group."""
+    pairs: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        ids, sizes, homes = (right[c].to_numpy() for c in ("set_id", "n", "home"))
+        lists = right["grams"].combine_chunks()
+        flat = lists.flatten().to_numpy()
+        order = np.argsort(flat, kind="stable")
+        row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())[order]
+        grams, first, times = np.unique(flat[order], return_index=True, return_counts=True)
+        for set_id, n, home, own in zip(*(left[c].to_pylist() for c in ("set_id", "n", "home")), left["grams"], strict=True):
+            own = own.values.to_numpy()
+            at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+            at = at[grams[at] == own]
+            many = times[at]
+            both = np.bincount(row[np.repeat(first[at] - np.cumsum(many) + many, many) + np.arange(many.sum())], minlength=len(ids))
+            near = np.flatnonzero((100 * both >= PERCENT * (n + sizes - both)) & (homes != home))
+            pairs += [(set_id, int(ids[k])) for k in near[np.unique(homes[near], return_index=True)[1]]]
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def _alike(n: Column, shared: Column, other_n: Column, other_shared: Column) -> Column:
+    """Whether two sets can overlap enough, which they do at most in what either shares with anyone."""
+    both = F.least(shared, other_shared)
+    return 100 * both >= PERCENT * (n + other_n - both)
 
 
 def link_sets(docs: DataFrame, total: int, sizes: DataFrame) -> DataFrame:
@@ -147,7 +171,10 @@ def link_sets(docs: DataFrame, total: int, sizes: DataFrame) -> DataFrame:
     shared = (docs.select("text").mapInArrow(_cut(bits), "fragment int, sets binary, times binary, high binary, low binary")
               .groupBy("fragment").applyInArrow(_shared(bits), "set_id long, grams array<long>, times array<int>"))
     whole = (shared.groupBy("set_id").agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("times")).alias("times"))
-             .join(sizes, "set_id").where(100 * F.size("grams") >= PERCENT * F.col("n")))
+             .join(sizes, "set_id").where(100 * F.size("grams") >= PERCENT * F.col("n"))
+             # The less of its own a set has, the more of its near copies are similar to it.
+             .withColumn("central", F.aggregate("times", F.lit(0).cast("long"), lambda s, x: s + x) / F.col("n"))
+             .withColumn("shared", F.size("grams")))
     path = scratch_path(spark, "shared-grams")
     whole.write.parquet(path)
     whole = spark.read.parquet(path)
@@ -156,7 +183,8 @@ def link_sets(docs: DataFrame, total: int, sizes: DataFrame) -> DataFrame:
     first = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 2 - (F.col("n") - F.size("grams"))
     rare = F.slice(F.sort_array(F.arrays_zip("times", "grams")), F.lit(1), F.greatest(first, F.lit(1)).cast("int"))
     path = scratch_path(spark, "rare-grams")
-    whole.select("set_id", "n", F.explode(rare).alias("g")).select("set_id", "n", F.col("g.grams").alias("gram")).write.parquet(path)
+    me = F.struct("central", "set_id", "n", "shared")
+    whole.select(me.alias("me"), F.explode(rare).alias("g")).select("me", F.col("g.grams").alias("gram")).write.parquet(path)
     rare = spark.read.parquet(path)
     path = scratch_path(spark, "gram-parts")
     (whole.select("set_id", "n", F.explode(F.sequence(F.lit(0), F.lit((1 << PART_BITS) - 1))).alias("part"), "grams")
@@ -164,24 +192,37 @@ def link_sets(docs: DataFrame, total: int, sizes: DataFrame) -> DataFrame:
      .write.parquet(path))
     parts = spark.read.parquet(path)
 
-    heads = rare.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("k")).where("k > 1")
-    stars = (rare.join(heads, "gram").where((F.col("set_id") != F.col("head.set_id")) & _alike("n", "head.n"))
-             .select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+    heads = rare.groupBy("gram").agg(F.max("me").alias("head"), F.count("*").alias("k")).where("k > 1").drop("k")
+    alike = lambda x, y: _alike(F.col(f"{x}.n"), F.col(f"{x}.shared"), F.col(f"{y}.n"), F.col(f"{y}.shared"))
+    stars = (rare.join(heads, "gram").where((F.col("me.set_id") != F.col("head.set_id")) & alike("me", "head"))
+             .select(F.col("head.set_id").alias("a"), F.col("me.set_id").alias("b")).distinct())
     path = scratch_path(spark, "star-links")
     _links(stars, parts).write.parquet(path)
     links = spark.read.parquet(path)
     groups = connected_components(links, "a", "b")
 
-    # What is left: sets that share a rare gram but lie in different groups.
-    placed = (rare.join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-              .select("gram", "set_id", "n", F.coalesce("component", "set_id").alias("home")))
-    mixed = placed.groupBy("gram", "home").count().groupBy("gram").agg(F.max_by("home", F.struct("count", "home")).alias("main"), F.count("*").alias("k")).where("k > 1")
-    among = placed.join(mixed.select("gram", "main"), "gram")
-    others = among.where("home != main").select("gram", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("home").alias("x_home"))
-    left = (others.join(among, "gram").where((F.col("home") != F.col("x_home")) & _alike("n", "x_n") & ((F.col("home") == F.col("main")) | (F.col("x") < F.col("set_id"))))
-            .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
+    # What is left: sets that share a rare gram but lie in different groups.  They
+    # meet under the group that most of the gram's sets belong to, in blocks.
+    placed = (rare.join(groups, F.col("me.set_id") == F.col("vertex"), "left")
+              .select("gram", F.col("me.set_id").alias("set_id"), F.coalesce("component", "me.set_id").alias("home")))
+    mixed = (placed.groupBy("gram", "home").count().groupBy("gram")
+             .agg(F.max_by("home", F.struct("count", "home")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k"))
+    path = scratch_path(spark, "mixed-groups")
+    placed.join(mixed, "gram").select("main", "set_id", "home").distinct().write.parquet(path)
+    among = spark.read.parquet(path)
+    blocks = among.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    heaps = among.count() // BLOCK_SETS + 1
+    among = (among.join(blocks, "main").join(whole.select("set_id", "n", "grams"), "set_id")
+             .withColumn("heap", F.pmod(F.xxhash64("main"), F.lit(heaps)).cast("int")))
+    left = among.where("home != main").withColumn("i", own).withColumn("j", every)
+    # New columns throughout, or the two sides couldn't be told apart.
+    right = among.withColumn("j", own).withColumn("i", every)
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])
+    found = left.groupBy("heap", "i", "j").cogroup(right.groupBy("heap", "i", "j")).applyInArrow(_block_links, "a long, b long")
     path = scratch_path(spark, "other-links")
-    _links(left, parts).write.parquet(path)
+    found.write.parquet(path)
     more = spark.read.parquet(path)
     if more.limit(1).count() == 0:
         return groups

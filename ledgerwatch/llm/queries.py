@@ -54,16 +54,15 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return warc.archive_pages(spark.read.parquet(f"{base}/pages.parquet"))
 
 
-def toxicity_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents of the folds to learn from."""
-    return (docs.select("doc_id", "text").where(_key_remainder(3) != 1)
-            .join(labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"))
+def toxicity_labels(labels: DataFrame) -> DataFrame:
+    """Labels of the folds to learn from."""
+    return labels.where(_key_remainder(3) != 1)
 
 
 def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of the other folds."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    field = toxicity.train(toxicity_training_rows(docs, spark.read.parquet(f"{base}/labels.parquet")))
+    field = toxicity.train(docs, toxicity_labels(spark.read.parquet(f"{base}/labels.parquet")))
     return toxicity.tag_texts(docs, field).select("row.*", "score", "spans").select(
         "doc_id", (_key_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 

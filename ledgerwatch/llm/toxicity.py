@@ -26,6 +26,8 @@ from ledgerwatch.session import scratch_path
 FEATURES = 1 << 18
 BEGINNINGS = (3, 4, 5)
 EDGES = b"".join(bytes([b]) for b in range(33, 127) if not chr(b).isalnum())
+# Features are counted in at most so many labelled documents of each label.
+LEARN_DOCS = 12_000
 # The field is fitted to at most so many documents of each label, of at most so many words.
 FIT_DOCS, FIT_WORDS = 1500, 3000
 FIT_ROUNDS = 25
@@ -132,20 +134,28 @@ def _fit(texts: list[str], toxic: np.ndarray, excess: np.ndarray) -> Field:
     return field
 
 
-def train(labelled: DataFrame) -> Field:
-    """Fit a field to ``labelled`` (doc_id, text, toxic 0 or 1).
+def pick(labels: DataFrame) -> DataFrame:
+    """At most LEARN_DOCS rows (doc_id, toxic) of each label, by the hash of their ids."""
+    marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    some = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS) for k in (0, 1)]
+    return some[0].unionByName(some[1])
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Field:
+    """Fit a field to the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) mark.
 
     Of near copies, one document counts, so that a page copied a thousand times
     doesn't make its words look toxic.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     path = scratch_path(spark, "labelled")
-    labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).write.parquet(path)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(pick(labels)), "doc_id")
+    labelled.write.parquet(path)
     labelled = spark.read.schema(f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, text string, toxic int").parquet(path)
     one = (labelled.mapInArrow(_signature, labelled.select("doc_id", "toxic").schema.add("sign", "long"))
            .groupBy("toxic", "sign").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     path = scratch_path(spark, "labelled-once")
-    labelled.join(one, "doc_id", "left_semi").write.parquet(path)
+    labelled.join(F.broadcast(one), "doc_id", "left_semi").write.parquet(path)
     labelled = spark.read.schema(labelled.schema).parquet(path)
     counts = (labelled.select("text", "toxic").mapInArrow(_presence, "feature long, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().to_pydict())

@@ -100,8 +100,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     size = pages.agg(F.sum(F.octet_length(payload(F.col("html"))))).first()[0] or 0
     n = int(size // ARCHIVE_BYTES) + pages.sparkSession.sparkContext.defaultParallelism
-    again = mark_revisits(pages).where("refers_to is not null").select("page_id", "refers_to").distinct()
-    rows = (pages.select("page_id", "url", payload(F.col("html")).alias("body")).repartition(n, "page_id", F.crc32("body"))
+    again = mark_revisits(pages).where("refers_to is not null").select("page_id", "refers_to").distinct().repartition(n, "page_id")
+    rows = (pages.select("page_id", "url", payload(F.col("html")).alias("body")).repartition(n, "page_id")
             .withColumn("digest", F.sha2("body", 256)))
     rows = rows.join(again, "page_id", "left")
 

@@ -4,8 +4,8 @@ Labels mark whole documents, so tokens are labelled first: over all labelled
 documents it is counted in how many toxic and clean ones a word, or a word's
 beginning, occurs, and a toxic document's tokens with a marked excess of the
 former are its offending ones.  The field learns from tokens labelled so.  Its
-forward-backward marginals give the offending spans, and its probability that
-not all tokens are clean gives the document's score.
+forward-backward marginals give the offending spans and, taken together, the
+document's score.
 """
 
 from __future__ import annotations
@@ -75,18 +75,23 @@ class Field:
         return self.weights[np.array([features(w) for w in words], np.int64).reshape(len(words), -1)].sum(1)
 
     def odds(self, emitted: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability of being toxic, and each text's log odds of having such a token."""
+        """Each token's probability of being toxic, and each text's evidence: log odds of its likelier tokens together.
+
+        Tokens that are hardly toxic don't add up, so a long clean text scores like a short one.
+        """
         walk = Walk(sizes)
         weights = np.ones((len(emitted), 2))
         weights[:, 1] = np.exp(np.clip(emitted, -30, 30))[walk.at]
         ahead, scales = forward(weights.copy(), walk, START, np.exp(self.step))
-        total = walk.per_sequence(np.log(scales))
-        clean = np.log(START[0]) * (sizes > 0) + np.maximum(sizes - 1, 0) * self.step[0, 0]
         marks, _ = backward(ahead, scales, weights, walk, np.exp(self.step))
         toxic = np.empty(len(emitted))
         toxic[walk.at] = marks[:, 1]
-        gap = np.maximum(total - clean, 1e-12)
-        return toxic, np.where(sizes > 0, gap + np.log(-np.expm1(-gap)), -30.0)
+        odds, some = toxic / np.maximum(1 - toxic, 1e-9), sizes > 0
+        starts, found = (np.cumsum(sizes) - sizes)[some], np.full(len(sizes), -20.0)
+        if len(starts):
+            likely = np.add.reduceat(np.where(toxic > 0.1, odds, 0), starts)
+            found[some] = np.log(np.maximum(likely, np.maximum.reduceat(odds, starts)) + 1e-9)
+        return toxic, found
 
     def score(self, odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.base + self.slope * odds, -500, 500)))

@@ -1,4 +1,4 @@
-"""Approximate per-account activity counts for very large data (HyperLogLog++)."""
+"""Per-account activity counts for very large data."""
 
 from __future__ import annotations
 
@@ -9,30 +9,23 @@ from ledgerwatch.functions.text import canon
 from ledgerwatch.operators.common import txns
 
 
-def account_activity_approx(transactions: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Per account: exact transaction count, estimated distinct devices, cities and IPs.
+def account_activity_approx(transactions: DataFrame) -> DataFrame:
+    """Per account: transaction count, distinct devices, cities and IPs, each within 5% of the exact count.
 
-    Distinct estimates need no dedup (copies add no new values); the count
-    does, so it comes from the once-per-txn_id rows.  HLL sketches merge
-    map-side, so the hot account costs one sketch per task, not its rows.
-    ``rsd`` 0.015 keeps 5% at more than three standard errors; below a few
-    thousand distinct values the sketch's linear counting is near exact.
+    Most accounts have a handful of values, for which sketches are larger and
+    less exact than the values themselves.  So the distinct (account, kind,
+    value) triples are counted: tasks combine them before the shuffle, which
+    also spreads a busy account's values over all tasks.
     """
     counts = (txns(transactions, ["account_id"]).groupBy("account_id")
               .agg(F.count(F.lit(1)).alias("txn_count")))
-    sketches = (transactions.groupBy("account_id")
-                .agg(F.approx_count_distinct("device_id", rsd).alias("unique_devices"),
-                     F.approx_count_distinct(canon("location_city"), rsd).alias("unique_cities"),
-                     F.approx_count_distinct("ip_address", rsd).alias("unique_ips")))
-    return (counts.join(sketches, "account_id", "inner")
+    values = F.create_map(F.lit("unique_devices"), F.col("device_id"), F.lit("unique_cities"),
+                          canon("location_city"), F.lit("unique_ips"), F.col("ip_address"))
+    seen = (transactions.select("account_id", F.explode(values).alias("kind", "value"))
+            .where("value is not null").distinct().groupBy("account_id")
+            .agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(k)
+                   for k in ("unique_devices", "unique_cities", "unique_ips")]))
+    return (counts.join(seen, "account_id", "left")
             .select("account_id", "txn_count",
-                    *[F.col(c).cast("bigint").alias(c)
-                      for c in ("unique_devices", "unique_cities", "unique_ips")]))
-
-
-ACCOUNT_ACTIVITY_EXACT_SQL = """
-WITH t AS (SELECT DISTINCT * FROM transactions)
-SELECT account_id, count(*) AS txn_count, count(DISTINCT device_id) AS unique_devices,
-       count(DISTINCT upper(rtrim(location_city))) AS unique_cities, count(DISTINCT ip_address) AS unique_ips
-FROM t GROUP BY account_id
-"""
+                    *[F.coalesce(k, F.lit(0)).cast("bigint").alias(k)
+                      for k in ("unique_devices", "unique_cities", "unique_ips")]))

@@ -14,21 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of ``edges`` with the smallest vertex id of its component.
 
-    Returns (vertex, component).  ``max_rounds`` only guards against a
-    non-converging input; convergence is checked every round.
+    Returns (vertex, component).  Labels only ever get smaller, so the rounds end.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u != v")
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     both = both.checkpoint(eager=True)
     labels = (both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
               .withColumnRenamed("u", "vertex")).checkpoint(eager=True)
-    rounds = 0
     while True:
-        rounds += 1
         # Smallest label among each vertex's neighbours.
         hood = (both.join(labels.withColumnRenamed("vertex", "v"), "v")
                 .groupBy("u").agg(F.min("label").alias("nbr")))
@@ -43,6 +39,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = (new.join(labels.withColumnRenamed("label", "old"), "vertex")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

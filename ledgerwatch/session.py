@@ -44,15 +44,23 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def single_machine(master: str) -> bool:
+    """Whether driver and executors are one process, and so share local folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (local runs and tests) a fresh local folder is created and registered.
+    none and runs on one machine, a fresh local folder is created and
+    registered; on a cluster, whose executors couldn't share it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not single_machine(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="ledgerwatch-")
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -30,7 +30,7 @@ ENUMS = {
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 NULL_TOKEN = "NULL"
-# Field values never equal this, so from_csv keeps empty and NULL fields as text.
+# Field values never equal this, so from_csv keeps NULL fields as text.
 _NO_NULL = "\u0001"
 
 
@@ -80,8 +80,10 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     opts = {"nullValue": _NO_NULL, "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
     p = lines.withColumn("_p", F.from_csv(F.col("line"), ddl, opts))
-    raw = {n: F.when(F.col(f"_p.f{i}") == NULL_TOKEN, F.lit(None)).otherwise(F.col(f"_p.f{i}"))
-           for i, n in enumerate(names)}
+    # The parser makes empty fields null; in a text column, an empty field is an empty text.
+    field = {f.name: F.coalesce(f"_p.f{i}", F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f"_p.f{i}")
+             for i, f in enumerate(schema.fields)}
+    raw = {n: F.when(c == NULL_TOKEN, F.lit(None)).otherwise(c) for n, c in field.items()}
     p = p.select("file_name", "line_no", "line",
                  *[raw[n].alias(f"_raw_{n}") for n in names])
     p = p.select("*", *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name)
@@ -158,15 +160,16 @@ def load_report(feed_lines: DataFrame) -> DataFrame:
 
 
 class LandingLoader:
-    """Loads landed files into typed tables under ``root``, each file exactly once.
-
-    Every run is one batch ``n``: lines are parsed once into a staging folder,
-    then good rows go to ``tables/<table>/batch=n``
-    (one row per key: keys already loaded or repeated in the batch are
-    skipped), bad lines to ``quarantine/batch=n`` and the per-file report to
-    ``files/batch=n``; the marker ``_commits/n`` makes the batch visible.
-    Files already in a committed report are skipped, so a rerun adds nothing
-    and a run stopped before its marker is redone in full by the next run.
+    """Loads landed lines into typed tables under ``root``, each line exactly once.
+
+    A file may arrive in several parts, in any order.  Every run is one batch
+    ``n``: good rows go to ``tables/<table>/batch=n`` (one row per key: keys
+    already loaded or repeated in the batch are skipped), bad lines to
+    ``quarantine/batch=n``, the keys of all lines dealt with to ``lines/batch=n``
+    and the per-file counts to ``files/batch=n``.  Lines whose file's header
+    hasn't arrived wait in ``waiting/batch=n`` for the next run.  The marker
+    ``_commits/n`` makes the batch visible, so a rerun adds nothing and a run
+    stopped before its marker is redone in full by the next one.
     """
 
     def __init__(self, spark, root: str):
@@ -175,16 +178,17 @@ class LandingLoader:
     def committed(self) -> list[int]:
         return sorted(int(n) for n in list_dir(self.spark, f"{self.root}/_commits") if n.isdigit())
 
-    def _paths(self, kind: str) -> list[str]:
-        return [f"{self.root}/{kind}/batch={n}" for n in self.committed()]
-
-    def _read(self, kind: str, schema) -> DataFrame | None:
-        paths = self._paths(kind)
+    def _read(self, kind: str, schema, last: bool = False) -> DataFrame | None:
+        batches = self.committed()[-1:] if last else self.committed()
+        paths = [f"{self.root}/{kind}/batch={n}" for n in batches]
         return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
     def report(self) -> DataFrame | None:
-        """Per-file report of every committed batch."""
-        return self._read("files", REPORT_SCHEMA)
+        """One row per file over all committed batches; a file without a header so far isn't accepted."""
+        parts = self._read("files", REPORT_SCHEMA)
+        return parts and (parts.groupBy("file_name").agg(
+            F.first("target_table").alias("target_table"), F.coalesce(F.max("accepted"), F.lit(False)).alias("accepted"),
+            F.sum("good_lines").alias("good_lines"), F.sum("bad_lines").alias("bad_lines")))
 
     def table(self, name: str) -> DataFrame | None:
         """The typed rows loaded so far into table ``name``."""
@@ -195,7 +199,7 @@ class LandingLoader:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
     def run(self, feed_lines: DataFrame, batch: int | None = None) -> DataFrame:
-        """Load the files of ``feed_lines`` not loaded yet; returns the full file report.
+        """Load the lines of ``feed_lines`` not loaded yet; returns the full file report.
 
         ``batch`` fixes the batch number (a stream passes its epoch id, so a
         replayed epoch that already committed is skipped).
@@ -204,18 +208,36 @@ class LandingLoader:
         if batch is not None and batch in done:
             return self.report()
         n = batch if batch is not None else max(done + [0]) + 1
-        known = self.report()
-        if known is not None:
-            feed_lines = feed_lines.join(known.select("file_name"), "file_name", "left_anti")
+        cleaned = clean_lines(feed_lines)
+        if done:
+            waiting = self._read("waiting", cleaned.schema, last=True)
+            cleaned = (cleaned.unionByName(waiting).dropDuplicates(["file_name", "line_no"])
+                       .join(self._read("lines", LINE_SCHEMA), ["file_name", "line_no"], "left_anti")
+                       .select(*cleaned.columns))
         # Staged once: cleaned lines by target table, then file status, then
         # parsed lines per table, so the dedup shuffle and the header check
         # run once and each table's parse reads only its own lines.
         stage = f"{self.root}/_staging/batch={n}"
-        cleaned = clean_lines(feed_lines)
         cleaned.write.mode("overwrite").partitionBy("target_table").parquet(f"{stage}/lines")
         lines = self.spark.read.schema(cleaned.schema).parquet(f"{stage}/lines")
-        file_status(lines).write.mode("overwrite").parquet(f"{stage}/status")
+        status = file_status(lines)
+        headed = lines.where("line_no = 1").select("file_name", F.lit(True).alias("headed")).distinct()
+        if done:
+            # Earlier batches' verdict on a file holds for its later parts.
+            known = (self._read("files", REPORT_SCHEMA).where("accepted is not null")
+                     .groupBy("file_name").agg(F.max("accepted").alias("known")))
+            headed = headed.unionByName(known.select("file_name", F.lit(True).alias("headed"))).distinct()
+            status = (status.join(known, "file_name", "left")
+                      .select("file_name", "target_table", F.coalesce("known", "accepted").alias("accepted")))
+        (status.join(headed, "file_name", "left")
+         .select("file_name", "target_table", F.when(F.col("headed"), F.col("accepted")).alias("accepted"))
+         .write.mode("overwrite").parquet(f"{stage}/status"))
         status = self.spark.read.parquet(f"{stage}/status")
+        ready = status.where("accepted is not null").select("file_name")
+        lines.join(ready, "file_name", "left_anti").select(*lines.columns).write.mode("overwrite").parquet(
+            f"{self.root}/waiting/batch={n}")
+        (lines.join(ready, "file_name", "left_semi").select("file_name", "line_no")
+         .write.mode("overwrite").parquet(f"{self.root}/lines/batch={n}"))
         parsed = parse_accepted(lines, status)
         for name, df in parsed.items():
             df.write.mode("overwrite").parquet(f"{stage}/{name}")
@@ -234,11 +256,15 @@ class LandingLoader:
                                                                 "reason")
             bad = part if bad is None else bad.unionByName(part)
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={n}")
-        file_report(status, parsed).write.mode("overwrite").parquet(f"{self.root}/files/batch={n}")
+        # A null verdict marks a file that still waits for its header.
+        (file_report(status, parsed).drop("accepted").join(status.select("file_name", "accepted"), "file_name")
+         .select(*REPORT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/files/batch={n}"))
         write_marker(self.spark, f"{self.root}/_commits/{n}", "committed")
         return self.report()
 
 
+LINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("target_table", T.StringType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("good_lines", T.LongType()),

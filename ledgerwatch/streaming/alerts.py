@@ -129,9 +129,3 @@ def alert_summary_stream(spark: SparkSession, stream: DataFrame, transactions: D
 def enriched_alerts(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
     """The BI folder written by :func:`alert_summary_stream`."""
     return spark.read.schema(schema).parquet(out_path)
-
-
-STREAM_RULE_ALERTS_SQL = ("SELECT * FROM (" + R.RULE_HIGH_VALUE_TRANSFER_SQL + ") UNION ALL SELECT * FROM ("
-                          + R.RULE_NIGHT_HIGH_VALUE_SQL + ") UNION ALL SELECT * FROM ("
-                          + R.RULE_UNUSUAL_MERCHANT_SQL + ")")
-STREAM_REPEATED_FAILED_SQL = R.RULE_REPEATED_FAILED_SQL

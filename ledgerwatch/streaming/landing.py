@@ -12,8 +12,8 @@ def landing_feed_stream(spark: SparkSession, stream: DataFrame, root: str) -> La
     """Run the landing loader on every micro-batch of feed lines.
 
     The epoch id is the loader's batch number: a replayed epoch that already
-    committed is skipped, one that did not is redone in full, and files seen
-    in an earlier batch are never loaded again.
+    committed is skipped, one that did not is redone in full, and lines loaded
+    by an earlier batch are never loaded again.
     """
     loader = LandingLoader(spark, f"{root}/tables")
     for_each_batch(stream, lambda batch, epoch_id: loader.run(batch, batch=epoch_id + 1),

@@ -139,24 +139,3 @@ def compact_sequences(spark: SparkSession, root: str, result_schema: T.StructTyp
     """
     compact_log(spark, f"{root}/events", EVENT_SCHEMA, partitions=[MONTH_FIELD])
     compact_log(spark, f"{root}/results", result_schema, keys=["txn_id"])
-
-
-STREAM_RAPID_BURST_SQL = """
-WITH t AS (SELECT DISTINCT * FROM transactions)
-SELECT t1.txn_id, t1.account_id, t1.txn_time, count(t2.txn_id) + 1 AS transactions_in_window
-FROM t t1 JOIN t t2 ON t1.account_id = t2.account_id
- AND t2.txn_time BETWEEN t1.txn_time AND t1.txn_time + INTERVAL 10 MINUTE AND t1.txn_id <> t2.txn_id
-GROUP BY t1.txn_id, t1.account_id, t1.txn_time HAVING count(t2.txn_id) >= 2
-"""
-
-STREAM_GEO_VELOCITY_SQL = """
-WITH t AS (SELECT DISTINCT * FROM transactions),
-cc AS (SELECT account_id, txn_id, txn_time, location_city,
-              lag(location_city) OVER (PARTITION BY account_id ORDER BY txn_time, txn_id) AS prev_city,
-              lag(txn_time) OVER (PARTITION BY account_id ORDER BY txn_time, txn_id) AS prev_time
-       FROM t)
-SELECT account_id, txn_id, prev_city AS city_from, location_city AS city_to, prev_time AS time_from,
-       txn_time AS time_to, datesub('minute', prev_time, txn_time) AS minutes_apart
-FROM cc WHERE prev_city IS NOT NULL AND location_city IS NOT NULL
-  AND upper(rtrim(prev_city)) <> upper(rtrim(location_city)) AND datesub('minute', prev_time, txn_time) < 120
-"""

@@ -45,7 +45,7 @@ def _bad_reason(table: str, line: str):
     if len(values) != len(fields):
         return "field_count"
     for f, raw in zip(fields, values):
-        value = None if raw in ("NULL", "") else raw
+        value = None if raw == "NULL" or raw == "" and not isinstance(f.dataType, S.T.StringType) else raw
         if value is None:
             if f.name in S.REQUIRED[table]:
                 return f"null:{f.name}"

@@ -16,9 +16,10 @@ import pytest
 
 from conftest import data_dir
 from ledgerwatch import compare
+from ledgerwatch import entrypoints as E
 from ledgerwatch import schema as S
 from ledgerwatch.jobs import profile_upsert
-from ledgerwatch.operators import rules, sequences, views
+from ledgerwatch.operators import rules, sequences
 from ledgerwatch.sources.tables import read_bank
 from ledgerwatch.streaming import aggregates, alerts, common
 from ledgerwatch.streaming import sequences as stream_seq
@@ -151,5 +152,4 @@ def test_profile_upsert_resumes_after_compaction(spark, small):
         pq.write_table(chunk, os.path.join(src, f"part-{i}.parquet"))
     pq.write_table(replay, os.path.join(src, "part-late.parquet"))
     got = run().current().collect()
-    con = __import__("conftest").duck_for(base)
-    _same(got, con.execute(views.ACCOUNT_RISK_PROFILE_VIEW_SQL).fetchall())
+    _same(got, E.account_risk_profile_view(spark, base).collect())

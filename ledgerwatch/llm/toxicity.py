@@ -72,7 +72,7 @@ class Field:
         self.slope, self.base = 1.0, 0.0
 
     def emissions(self, words: list[bytes]) -> np.ndarray:
-        return self.weights[np.array([features(w) for w in words], np.int64).reshape(len(words), -1)].sum(1)
+        return self.weights[np.array([features(w) for w in words], np.int64).reshape(len(words), 1 + len(BEGINNINGS))].sum(1)
 
     def odds(self, emitted: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability of being toxic, and each text's evidence: log odds of its likelier tokens together.
@@ -103,7 +103,7 @@ START = np.array([0.9, 0.1])
 def _fit(texts: list[str], toxic: np.ndarray, excess: np.ndarray) -> Field:
     """Gradient ascent on the likelihood of the labelled tokens, then a logistic curve over the documents' odds."""
     words, codes, sizes = coded([words_of(t) for t in texts])
-    own = np.array([features(w) for w in words], np.int64).reshape(len(words), -1)
+    own = np.array([features(w) for w in words], np.int64).reshape(len(words), 1 + len(BEGINNINGS))
     offends = np.where(own > 0, excess[own], -np.inf).max(1, initial=-np.inf) >= EXCESS
     tags = offends[codes] & np.repeat(toxic > 0, sizes)
     field = Field(np.clip(excess, -3, 5) - 1.5, np.log(np.array([[0.98, 0.02], [0.9, 0.1]])))

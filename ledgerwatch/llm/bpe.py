@@ -25,7 +25,7 @@ from ledgerwatch.llm.batches import runs
 SHORT = 48
 NONE = np.int32(2**31 - 1)
 # Entries of a worker's word cache; it starts anew when full.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 # Bytes of text that are encoded together.
 BATCH_BYTES = 4_000_000
 # The split pattern of this family of vocabularies.
@@ -203,7 +203,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
             ids = batch["ids"]
             for k in range(0, len(ids), 256):
                 some = ids[k : k + 256]
-                texts = [voc.decode(x) if x else "" for x in (v.values.to_pylist() if v.is_valid else None for v in some)]
+                flat, ends = some.flatten().to_numpy(), np.cumsum([0, *some.value_lengths().fill_null(0).to_pylist()]).tolist()
+                texts = [voc.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][k : k + 256], some, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 

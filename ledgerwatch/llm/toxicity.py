@@ -36,7 +36,7 @@ EXCESS = 2.0
 BATCH_BYTES = 4_000_000
 
 
-@lru_cache(200_000)
+@lru_cache(50_000)
 def features(word: bytes) -> tuple[int, ...]:
     """Hashed word and beginnings of a word, without punctuation at its ends; 0 stands for none."""
     word = word.strip(EDGES)
@@ -202,8 +202,9 @@ def tag_texts(docs: DataFrame, field: Field, carry: Sequence[str] = ("doc_id",))
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = shared.value
         for batch in batches:
-            for a, b in runs(batch["text"], BATCH_BYTES):
-                texts = batch["text"][a:b].to_pylist()
+            column = batch["row"].field("text") if "text" in carry else batch["text"]
+            for a, b in runs(column, BATCH_BYTES):
+                texts = column[a:b].to_pylist()
                 words, codes, sizes = coded([words_of(t) for t in texts])
                 toxic, odds = now.odds(now.emissions(words)[codes] if words else np.zeros(0), sizes)
                 ends = np.cumsum(sizes)
@@ -213,5 +214,5 @@ def tag_texts(docs: DataFrame, field: Field, carry: Sequence[str] = ("doc_id",))
                 yield pa.RecordBatch.from_arrays([batch["row"][a:b], pa.array(now.score(np.clip(odds, -20, 20))), pa.array(spans, pa.list_(place))],
                                                  ["row", "score", "spans"])
 
-    rows = docs.select(F.struct(*carry).alias("row"), "text")
+    rows = docs.select(F.struct(*carry).alias("row"), *([] if "text" in carry else ["text"]))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>")

@@ -9,6 +9,16 @@ from itertools import chain, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+
+def bound_batches(spark: SparkSession, most: int = 4_000_000) -> None:
+    """Have the session hand rows to Python in batches of about ``most`` bytes.
+
+    Batches are bounded by their number of rows otherwise, and ten thousand long
+    texts fill a task's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
 
 
 def words_of(text: str | None) -> list[bytes]:

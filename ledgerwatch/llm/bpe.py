@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from ledgerwatch.llm.batches import runs
+from ledgerwatch.llm.batches import bound_batches, runs
 
 SHORT = 48
 NONE = np.int32(2**31 - 1)
@@ -177,6 +177,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is the content of a tokenizer file.  A null or empty text
     gives an empty array, repeated rows give equal arrays, an empty table no rows.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +196,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``text``, the decoded ``ids``, to the rows of :func:`encode`; null ids give an empty text."""
+    bound_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

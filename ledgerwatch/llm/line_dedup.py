@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import runs
+from ledgerwatch.llm.batches import bound_batches, runs
 from ledgerwatch.plans.components import connected_components
 from ledgerwatch.session import scratch_path
 
@@ -32,11 +32,11 @@ BANDS = len(ORDERS) * SIGNATURE // ROWS
 # Shorter lines are left alone.
 LEAST_CHARS = 30
 # Entries of bands that one task compares.
-FRAGMENT_ENTRIES = 3_000_000
+FRAGMENT_ENTRIES = 1_000_000
 # The filter for candidate lines has so many 64-bit words, whatever the corpus.
 FILTER_WORDS = 1 << 18
 BATCH_BYTES = 4_000_000
-# Shingles that are hashed together, few enough for a processor's cache.
+# Characters of lines that are hashed together, few enough for a processor's cache.
 BLOCK = 1 << 16
 # Odd factors, one for each value of a signature.
 FACTORS = np.random.default_rng(5).integers(1, 1 << 31, SIGNATURE, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -67,15 +67,15 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def band_values(lines: list[str]) -> np.ndarray:
     """A 64-bit value for each line and band of its signature; lines have SHINGLE characters at least."""
-    hashes, starts = _shingles(lines)
     least = np.empty((SIGNATURE, len(lines)), np.uint32)
-    cuts = np.unique(np.append(np.searchsorted(starts[:-1], np.arange(0, len(hashes), BLOCK)), len(lines))).tolist()
+    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], BLOCK)), len(lines))).tolist()
     for a, b in zip(cuts, cuts[1:], strict=False):
-        some, at = hashes[starts[a] : starts[b]], starts[a:b] - starts[a]
-        product = np.empty_like(some)
+        hashes, starts = _shingles(lines[a:b])
+        product = np.empty_like(hashes)
         for k, factor in enumerate(FACTORS):
-            np.multiply(some, factor, out=product)
-            least[k, a:b] = np.minimum.reduceat(product, at)
+            np.multiply(hashes, factor, out=product)
+            least[k, a:b] = np.minimum.reduceat(product, starts[:-1])
     out = np.empty((len(lines), BANDS), np.uint64)
     for b, rows in enumerate(ORDERS.reshape(BANDS, ROWS)):
         value = np.full(len(lines), b + 1, np.uint64)
@@ -161,6 +161,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame) -> DataFrame:
     """(key, component) for the distinct lines that are linked with others."""
     spark = docs.sparkSession
+    bound_batches(spark)
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     # A line has a hundred characters or more, on the whole.
     fragments = max(32, int(size / 100 * BANDS / FRAGMENT_ENTRIES))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import coded, runs, words_of
+from ledgerwatch.llm.batches import bound_batches, coded, runs, words_of
 from ledgerwatch.llm.chains import Walk, backward, forward
 from ledgerwatch.session import scratch_path
 
@@ -179,6 +179,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     every word is unknown.  Repeated rows are scored alike.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select("doc_id", "text", F.coalesce("learns", F.lit(False)).alias("learns"))
     path = scratch_path(spark, "word-counts")
     count_words(docs.where("learns")).write.parquet(path)

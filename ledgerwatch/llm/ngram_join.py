@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import coded, runs, words_of
+from ledgerwatch.llm.batches import bound_batches, coded, runs, words_of
 from ledgerwatch.plans.components import connected_components
 from ledgerwatch.session import scratch_path
 
@@ -237,6 +237,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     a row without an id.  Repeated rows are equal texts like others.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select("doc_id", "text")
     path = scratch_path(spark, "gram-sets")
     kind = docs.schema["doc_id"].dataType.simpleString()

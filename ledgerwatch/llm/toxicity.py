@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import coded, runs, words_of
+from ledgerwatch.llm.batches import bound_batches, coded, runs, words_of
 from ledgerwatch.llm.chains import Walk, backward, forward
 from ledgerwatch.session import scratch_path
 
@@ -33,7 +33,7 @@ FIT_DOCS, FIT_WORDS = 1500, 3000
 FIT_ROUNDS = 25
 # A feature speaks for toxic tokens from this log ratio of its shares in toxic and clean documents.
 EXCESS = 2.0
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 @lru_cache(50_000)
@@ -153,6 +153,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Field:
     doesn't make its words look toxic.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = scratch_path(spark, "labelled")
     labelled = docs.select("doc_id", "text").join(F.broadcast(pick(labels)), "doc_id")
     labelled.write.parquet(path)
@@ -196,6 +197,7 @@ def tag_texts(docs: DataFrame, field: Field, carry: Sequence[str] = ("doc_id",))
     ``spans`` holds the [start, end) character offsets of offending tokens.  A
     null, empty or blank text has no spans and the lowest score there is.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 

@@ -20,6 +20,15 @@ def txns(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     return distinct_txns(transactions.select(*cols))
 
 
+def alerted_txns(transactions: DataFrame, fraud_alerts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`txns`, for transactions with an alert only.
+
+    Few transactions have one, so the others go before the dedup.
+    """
+    cols = ["txn_id"] + [c for c in columns if c != "txn_id"]
+    return txns(transactions.select(*cols).join(fraud_alerts.select("txn_id"), "txn_id", "left_semi"), columns)
+
+
 def owners(accounts: DataFrame, customers: DataFrame,
            account_cols: Sequence[str] = (), customer_cols: Sequence[str] = ()) -> DataFrame:
     """Accounts that have a customer, with the requested columns of both.

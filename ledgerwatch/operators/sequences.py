@@ -46,12 +46,12 @@ def rapid_burst(transactions: DataFrame, accounts: DataFrame, customers: DataFra
             .orderBy(F.desc("transactions_in_window"), "txn_time", "txn_id"))
 
 
-def city_hops(transactions: DataFrame, max_minutes: int = 120, bucket_seconds: int = 86400,
+def city_hops(transactions: DataFrame, max_minutes: int = 120, bucket_seconds: int = 21600,
               extra: tuple[str, ...] = ()) -> DataFrame:
     """Consecutive transactions of an account in different cities less than ``max_minutes`` apart.
 
     The predecessor is the previous row by (txn_time, txn_id).  Rows in the
-    last ``max_minutes`` of each day are copied into the next day's partition:
+    last ``max_minutes`` of each bucket are copied into the next one's partition:
     a predecessor outside that halo is at least ``max_minutes`` earlier and
     could never qualify, so the in-partition lag is exact for every output row.
     """

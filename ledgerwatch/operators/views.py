@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import day_name, month_name
 from ledgerwatch.functions.text import canon, text_eq
-from ledgerwatch.operators.common import ladder, owners, txns
+from ledgerwatch.operators.common import alerted_txns, ladder, owners, txns
 
 SUMMARY_VIEW = "vw_transaction_summary"
 PROFILE_VIEW = "vw_account_risk_profile"
@@ -64,8 +64,8 @@ def export_transaction_details(transactions, accounts, customers, fraud_alerts)
 
 def export_alert_summary(fraud_alerts, transactions, accounts, customers) -> DataFrame:
     """One BI row per alert with its transaction, account type, customer and risk level."""
-    t = txns(transactions, ["account_id", "amount", "txn_type", "location_city",
-                            "merchant_category"])
+    t = alerted_txns(transactions, fraud_alerts, ["account_id", "amount", "txn_type",
+                                                  "location_city", "merchant_category"])
     dims = owners(accounts, customers, ["account_type"], ["full_name", "city", "state"])
     j = (fraud_alerts.select("alert_id", "txn_id", "fraud_type", "risk_score", "alert_time")
          .join(t, "txn_id", "inner").join(dims, "account_id", "inner"))

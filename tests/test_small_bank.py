@@ -10,7 +10,7 @@ import pytest
 from conftest import data_dir
 from ledgerwatch import compare
 from ledgerwatch import entrypoints as E
-from ledgerwatch.operators import views
+from ledgerwatch.operators import detectors, views
 from ledgerwatch.session import single_machine
 from ledgerwatch.sources.landing import LandingLoader
 from small_bank import write_bank
@@ -85,6 +85,17 @@ def test_stream_ends_like_the_batch_job(spark, stream, batch):
     assert found[2:] == (0, 0)
 
 
+def test_amount_far_above_the_accounts_mean_is_an_outlier(spark, bank):
+    rows = [(k, 10, 1000 if k == 7 else 100) for k in range(21)] + [(100 + k, 20, 100) for k in range(9)]
+    moves = spark.createDataFrame(rows, "txn_id long, account_id long, amount int").selectExpr(
+        "txn_id", "account_id", "cast(amount as decimal(15,2)) as amount", "timestamp_ntz'2024-01-01 00:00:00' as txn_time",
+        "'Fuel' as merchant_category", "'SUCCESS' as status")
+    owners = [spark.read.parquet(f"{bank}/{t}.parquet") for t in ("accounts", "customers")]
+    got = detectors.amount_zscore_outliers(moves, *owners).collect()
+    # One of 21 equal amounts raised lies the root of 20 deviations above the mean.
+    assert [(r.txn_id, r.z_score, r.anomaly_level) for r in got] == [(7, 4.47, "CRITICAL")]
+
+
 def test_exports_survive_a_common_csv_reader(spark, tmp_path):
     rows = [('Ann "Bo" Lee, Jr', "x"), ("back\\", "y"), ('"', "z")]
     views.write_csv(spark.createDataFrame(rows, "name string, other string"), str(tmp_path / "out"))

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import (approx, dedup, detectors, kpi, model, quality, ranks, rings,
+from ledgerwatch.operators import (approx, casework, dedup, detectors, kpi, model, quality, ranks, rings,
                                    risk, rules, sequences, trends, views)
 from ledgerwatch import schema
 from ledgerwatch.jobs import bi_refresh as bi_refresh_job
@@ -22,7 +22,7 @@ from ledgerwatch.streaming import alerts as S_alerts
 from ledgerwatch.streaming import common as S_common
 from ledgerwatch.streaming import landing as S_landing
 from ledgerwatch.streaming import sequences as S_seq
-from ledgerwatch.sources import landing
+from ledgerwatch.sources import extracts, landing
 from ledgerwatch.sources.tables import read_bank, read_table
 
 
@@ -202,6 +202,24 @@ def alerts_first_raised(spark: SparkSession, base: str) -> DataFrame:
     return trends.alerts_first_raised(read_table(spark, base, "fraud_alerts"))
 
 
+def alert_cases(spark: SparkSession, base: str) -> DataFrame:
+    """An account's alerts that lie close in time, bundled into investigation cases."""
+    b = _bank(spark, base)
+    return casework.alert_cases(b.fraud_alerts, b.transactions)
+
+
+def alert_resolution_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from raising to resolving alerts, per fraud type and week."""
+    return casework.alert_resolution_latency(read_table(spark, base, "fraud_alerts"),
+                                             read_table(spark, base, "alert_resolutions"))
+
+
+def open_alert_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts raised, resolved and still open per calendar day and fraud type."""
+    return casework.open_alert_backlog(read_table(spark, base, "fraud_alerts"),
+                                       read_table(spark, base, "alert_resolutions"))
+
+
 # Views and exports ----------------------------------------------------------
 
 def transaction_summary_view(spark: SparkSession, base: str) -> DataFrame:
@@ -383,6 +401,21 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return landing.feed_quarantine(read_table(spark, base, "feed_lines"))
 
 
+def load_customers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load customer extracts into the typed customers table and return it."""
+    loader = extracts.ExtractLoader(spark, root or scratch_path(spark, "customers"), ["customers"])
+    loader.run(read_table(spark, base, "extract_lines"))
+    return loader.table("customers")
+
+
+def load_extracts_with_defaults(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load account, transaction and alert extracts that may omit columns; one row per loaded key."""
+    loader = extracts.ExtractLoader(spark, root or scratch_path(spark, "extracts"),
+                                    ["accounts", "transactions", "fraud_alerts"])
+    loader.run(read_table(spark, base, "extract_lines"))
+    return extracts.loaded_rows(loader)
+
+
 # Device rings -------------------------------------------------------------------
 
 def device_ring_components(spark: SparkSession, base: str) -> DataFrame:

@@ -47,13 +47,18 @@ FEED_LINES = T.StructType([
     T.StructField("line", STR), T.StructField("received_at", TS),
 ])
 
+ALERT_RESOLUTIONS = T.StructType([T.StructField("alert_id", LONG), T.StructField("resolved_at", TS)])
+
 SCHEMAS = {
     "customers": CUSTOMERS,
     "accounts": ACCOUNTS,
     "transactions": TRANSACTIONS,
     "fraud_alerts": FRAUD_ALERTS,
     "feed_lines": FEED_LINES,
+    "extract_lines": FEED_LINES,
+    "alert_resolutions": ALERT_RESOLUTIONS,
 }
+BANK_TABLES = ["customers", "accounts", "transactions", "fraud_alerts"]
 
 # Enum domains in declaration order (the order also defines enum sorting).
 GENDERS = ["Male", "Female", "Other"]
@@ -67,8 +72,8 @@ FRAUD_TYPES = ["Repeated Failed Attempts", "Night-Time High Value",
                "High Value Transfer", "Unusual Merchant Pattern"]
 
 # Columns that must not be null (every column except fraud_alerts.notes).
-NOT_NULL = {name: [f.name for f in schema.fields if (name, f.name) != ("fraud_alerts", "notes")]
-            for name, schema in SCHEMAS.items() if name != "feed_lines"}
+NOT_NULL = {name: [f.name for f in SCHEMAS[name].fields if (name, f.name) != ("fraud_alerts", "notes")]
+            for name in BANK_TABLES}
 
 # Columns every loaded row must fill: what the typed tables promise.  Unlike
 # the declared constraints above, location_city, device_id and ip_address
@@ -98,7 +103,5 @@ FOREIGN_KEYS = [
     ("fraud_alerts", "txn_id", "transactions", "txn_id"),
 ]
 
-BANK_TABLES = ["customers", "accounts", "transactions", "fraud_alerts"]
-
 # "Now" of the data set: transactions end 2024-01-31 23:59:59.
 DEFAULT_AS_OF = "2024-02-01 00:00:00"

@@ -11,6 +11,8 @@ expressions, so lines are checked in parallel wherever they sit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ FEED_TABLES = {"transactions": S.TRANSACTIONS, "fraud_alerts": S.FRAUD_ALERTS,
                "accounts": S.ACCOUNTS}
 KEYS = {"transactions": "txn_id", "fraud_alerts": "alert_id", "accounts": "account_id"}
 ENUMS = {
+    ("customers", "gender"): S.GENDERS,
     ("transactions", "txn_type"): S.TXN_TYPES,
     ("transactions", "status"): S.TXN_STATUSES,
     ("accounts", "account_type"): S.ACCOUNT_TYPES,
@@ -34,10 +37,10 @@ NULL_TOKEN = "NULL"
 _NO_NULL = "\u0001"
 
 
-def clean_lines(feed_lines: DataFrame) -> DataFrame:
+def clean_lines(feed_lines: DataFrame, tables: Iterable[str] = FEED_TABLES) -> DataFrame:
     """Feed rows once per (file_name, line_no), without a trailing carriage return,
-    with the table the file claims to hold."""
-    prefix = F.regexp_extract("file_name", r"^(transactions|fraud_alerts|accounts)_", 1)
+    with the table the file claims to hold (null if it is none of ``tables``)."""
+    prefix = F.regexp_extract("file_name", f"^({'|'.join(tables)})_", 1)
     return (feed_lines.dropDuplicates(["file_name", "line_no"])
             .withColumn("line", F.regexp_replace("line", "\r$", ""))
             .withColumn("target_table", F.when(prefix != "", prefix)))
@@ -68,6 +71,14 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
+def split_fields(line: str, most: int, **options: str) -> Column:
+    """The CSV fields of column ``line`` as text, in a struct f0, f1, ... of ``most`` fields."""
+    ddl = ", ".join(f"f{i} string" for i in range(most))
+    opts = {"nullValue": _NO_NULL, "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+    return F.from_csv(F.col(line), ddl, {**opts, **options})
+
+
 def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     """Parse the data lines of accepted ``table`` files.
 
@@ -75,26 +86,34 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     typed columns of ``table``.
     """
     schema = FEED_TABLES[table]
-    names = schema.fieldNames()
-    ddl = ", ".join(f"f{i} string" for i in range(len(names)))
-    opts = {"nullValue": _NO_NULL, "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false"}
-    p = lines.withColumn("_p", F.from_csv(F.col("line"), ddl, opts))
+    p = lines.withColumn("_p", split_fields("line", len(schema)))
     # The parser makes empty fields null; in a text column, an empty field is an empty text.
     field = {f.name: F.coalesce(f"_p.f{i}", F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f"_p.f{i}")
              for i, f in enumerate(schema.fields)}
+    return type_fields(p, table, field, F.lit(len(schema)), S.REQUIRED[table]).select(
+        "file_name", "line_no", "line", "reason", *schema.fieldNames())
+
+
+def type_fields(lines: DataFrame, table: str, field: dict[str, Column], expected: Column,
+                required: Iterable[str], ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Add the typed columns of ``table`` and the ``reason`` why a line is bad (null for a good one).
+
+    ``field`` has the text of every column, ``expected`` is the number of
+    fields of a line, ``required`` names the columns that NULL isn't allowed in
+    and ``ranges`` the least and largest values of whole-number columns.
+    """
+    schema, own = S.SCHEMAS[table], lines.columns
     raw = {n: F.when(c == NULL_TOKEN, F.lit(None)).otherwise(c) for n, c in field.items()}
-    p = p.select("file_name", "line_no", "line",
-                 *[raw[n].alias(f"_raw_{n}") for n in names])
+    p = lines.select("*", expected.alias("_expected"), *[c.alias(f"_raw_{n}") for n, c in raw.items()])
     p = p.select("*", *[_typed(F.col(f"_raw_{f.name}"), f.dataType).alias(f.name)
                         for f in schema.fields])
     checks: list[Column] = [
         F.when(F.trim(F.col("line")) == "", F.lit("empty")),
-        F.when(_field_count(F.col("line")) != len(names), F.lit("field_count")),
+        F.when(_field_count(F.col("line")) != F.col("_expected"), F.lit("field_count")),
     ]
     for f in schema.fields:
         r, v = F.col(f"_raw_{f.name}"), F.col(f.name)
-        if f.name in S.REQUIRED[table]:
+        if f.name in required:
             checks.append(F.when(r.isNull(), F.lit(f"null:{f.name}")))
         kind = {T.LongType: "integer", T.ByteType: "integer", T.DecimalType: "decimal",
                 T.TimestampNTZType: "timestamp"}.get(type(f.dataType))
@@ -103,10 +122,12 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
         if (table, f.name) in ENUMS:
             checks.append(F.when(r.isNotNull() & ~text_in(r, ENUMS[(table, f.name)]),
                                  F.lit(f"bad_enum:{f.name}")))
+        if ranges and f.name in ranges:
+            checks.append(F.when(~v.between(*ranges[f.name]), F.lit(f"out_of_range:{f.name}")))
     if table == "transactions":
         checks.append(F.when(F.col("amount") <= 0, F.lit("non_positive_amount")))
     reason = F.try_element_at(F.filter(F.array(*checks), lambda x: x.isNotNull()), F.lit(1))
-    return p.withColumn("reason", reason).select("file_name", "line_no", "line", "reason", *names)
+    return p.select(*own, reason.alias("reason"), *schema.fieldNames())
 
 
 def parse_accepted(lines: DataFrame, status: DataFrame) -> dict[str, DataFrame]:
@@ -159,18 +180,8 @@ def load_report(feed_lines: DataFrame) -> DataFrame:
     return file_report(status, parsed)
 
 
-class LandingLoader:
-    """Loads landed lines into typed tables under ``root``, each line exactly once.
-
-    A file may arrive in several parts, in any order.  Every run is one batch
-    ``n``: good rows go to ``tables/<table>/batch=n`` (one row per key: keys
-    already loaded or repeated in the batch are skipped), bad lines to
-    ``quarantine/batch=n``, the keys of all lines dealt with to ``lines/batch=n``
-    and the per-file counts to ``files/batch=n``.  Lines whose file's header
-    hasn't arrived wait in ``waiting/batch=n`` for the next run.  The marker
-    ``_commits/n`` makes the batch visible, so a rerun adds nothing and a run
-    stopped before its marker is redone in full by the next one.
-    """
+class BatchFolders:
+    """Tables under ``root`` that grow by numbered batches, each visible once its marker is written."""
 
     def __init__(self, spark, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -178,11 +189,32 @@ class LandingLoader:
     def committed(self) -> list[int]:
         return sorted(int(n) for n in list_dir(self.spark, f"{self.root}/_commits") if n.isdigit())
 
+    def commit(self, batch: int) -> None:
+        write_marker(self.spark, f"{self.root}/_commits/{batch}", "committed")
+
     def _read(self, kind: str, schema, last: bool = False) -> DataFrame | None:
         batches = self.committed()[-1:] if last else self.committed()
         paths = [f"{self.root}/{kind}/batch={n}" for n in batches]
         return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
+    def quarantine(self) -> DataFrame | None:
+        """Bad lines of every committed batch."""
+        return self._read("quarantine", QUARANTINE_SCHEMA)
+
+
+class LandingLoader(BatchFolders):
+    """Loads landed lines into typed tables under ``root``, each line exactly once.
+
+    A file may arrive in several parts, in any order.  Every run is one batch
+    ``n``: good rows go to ``tables/<table>/batch=n`` (one row per key: keys
+    already loaded or repeated in the batch are skipped), bad lines to
+    ``quarantine/batch=n``, the keys of all lines dealt with to ``lines/batch=n``
+    and the per-file counts to ``files/batch=n``.  Lines whose file's header
+    hasn't arrived wait in ``waiting/batch=n`` for the next run.  The marker
+    ``_commits/n`` makes the batch visible, so a rerun adds nothing and a run
+    stopped before its marker is redone in full by the next one.
+    """
+
     def report(self) -> DataFrame | None:
         """One row per file over all committed batches; a file without a header so far isn't accepted."""
         parts = self._read("files", REPORT_SCHEMA)
@@ -194,10 +226,6 @@ class LandingLoader:
         """The typed rows loaded so far into table ``name``."""
         return self._read(f"tables/{name}", FEED_TABLES[name])
 
-    def quarantine(self) -> DataFrame | None:
-        """Bad lines of every committed batch."""
-        return self._read("quarantine", QUARANTINE_SCHEMA)
-
     def run(self, feed_lines: DataFrame, batch: int | None = None) -> DataFrame:
         """Load the lines of ``feed_lines`` not loaded yet; returns the full file report.
 
@@ -259,7 +287,7 @@ class LandingLoader:
         # A null verdict marks a file that still waits for its header.
         (file_report(status, parsed).drop("accepted").join(status.select("file_name", "accepted"), "file_name")
          .select(*REPORT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/files/batch={n}"))
-        write_marker(self.spark, f"{self.root}/_commits/{n}", "committed")
+        self.commit(n)
         return self.report()
 
 

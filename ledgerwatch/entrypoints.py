@@ -517,7 +517,14 @@ def transaction_alert_model(spark: SparkSession, base: str) -> DataFrame:
     """Flag probability of every transaction, learnt from past alerts."""
     work_root(spark)
     b = _bank(spark, base)
-    return model.transaction_alert_model(b.transactions, b.fraud_alerts)
+    return model.transaction_alert_model(b.transactions, b.accounts, b.customers, b.fraud_alerts)
+
+
+def transaction_alert_model_eval(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the alert model on later transactions, at fixed flag rates."""
+    work_root(spark)
+    b = _bank(spark, base)
+    return model.transaction_alert_model_eval(b.transactions, b.accounts, b.customers, b.fraud_alerts)
 
 
 def risk_profile_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

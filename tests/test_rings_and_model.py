@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+from pyspark.sql import functions as F
+
 import fixtures as fx
 from conftest import data_dir
+from ledgerwatch import entrypoints as E
 from ledgerwatch.operators import model, rings
 from ledgerwatch.sources.tables import read_bank
 
@@ -51,8 +57,35 @@ def test_long_chain_and_shared_hub(spark):
 
 def test_model_ranks_flagged_transactions_above_the_rest(spark):
     b = read_bank(spark, data_dir("sf0.01"))
-    feats = model.alert_features(b.transactions, b.fraud_alerts).checkpoint(eager=True)
+    feats = model.alert_features(b.transactions, b.accounts, b.customers, b.fraud_alerts).checkpoint(eager=True)
     fitted = model.fit_alert_model(feats)
     assert fitted.test_auc > 0.85
     scored = model.score_transactions(fitted.model, feats)
     assert scored.count() == b.transactions.select("txn_id").distinct().count()
+
+
+def test_features_count_only_earlier_seconds(spark):
+    times = [0, 0, 5, 90000, 90000, 200000]
+    rows = [fx.txn(i + 1, 7, fx.T0 + dt.timedelta(seconds=s), status="FAILED") for i, s in enumerate(times)]
+    txns = fx.transactions(spark, rows + rows[:1])
+    b = read_bank(spark, data_dir("sf0.001"))
+    feats = model.alert_features(txns, b.accounts.limit(0), b.customers, b.fraud_alerts.limit(0))
+    got = {r.txn_id: (round(math.expm1(r.log_earlier_txns)), r.failed_again) for r in feats.collect()}
+    assert got == {1: (0, 0), 2: (0, 0), 3: (2, 1), 4: (3, 1), 5: (3, 1), 6: (5, 1)}
+
+
+def test_flag_rates_of_a_known_ranking(spark):
+    # 250 transactions, likelier the smaller their id; alerts on 1, 2 (twice), 9 and 200.
+    scores = spark.range(1, 251).select(F.col("id").alias("txn_id"), (1 / F.col("id")).alias("flag_probability"))
+    alerts = spark.createDataFrame([(1, "High Value Transfer"), (2, "high value transfer "), (2, "Night-Time High Value"),
+                                    (9, "High Value Transfer"), (200, "High Value Transfer")], "txn_id long, fraud_type string")
+    got = {(r.fraud_type, r.flag_percent): tuple(r)[2:] for r in model.flag_rate_report(scores, alerts).collect()}
+    assert len(got) == 15
+    assert got["All", 1] == (250, 4, 2, 2, 1.0, 0.5)
+    assert got["High Value Transfer", 5] == (250, 4, 12, 3, 0.25, 0.75)
+    assert got["Unusual Merchant Pattern", 2] == (250, 0, 5, 0, 0.0, None)
+
+
+def test_model_finds_half_of_later_alerts_among_a_twentieth(spark):
+    got = {r.flag_percent: r for r in E.transaction_alert_model_eval(spark, data_dir("sf0.01")).where("fraud_type = 'All'").collect()}
+    assert got[5].recall >= 0.5 and got[1].true_positives <= got[2].true_positives <= got[5].true_positives

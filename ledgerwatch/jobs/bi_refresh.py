@@ -1,9 +1,10 @@
 """Nightly BI refresh: load landed files, raise alerts, rewrite the three exports.
 
-All exports of one run are computed from one snapshot: the bank tables plus
-the rows landed by this run are written once under the run folder, the rule
-job appends to the alert store from that snapshot, and the exports read the
-snapshot and the alert store as committed by the rule job.  The exports are
+All exports of one run are computed from one snapshot: the files that the bank
+tables had when they were opened, plus the landed rows that these lack, which
+are written once under the run folder.  The rule job appends to the alert store
+from that snapshot, and the exports read the snapshot and the alert store as
+committed by the rule job.  The exports are
 written to a new run folder; only when all three are complete does the
 ``CURRENT`` marker switch to it, so readers never see a half-written set.
 """
@@ -18,14 +19,22 @@ from pyspark.sql import functions as F
 from ledgerwatch import schema as S
 from ledgerwatch.operators import rules, views
 from ledgerwatch.session import list_dir, read_marker, write_marker
-from ledgerwatch.sources.landing import LandingLoader
+from ledgerwatch.sources.landing import KEYS, LandingLoader
 from ledgerwatch.sources.tables import Bank
 
 
-def _with_landed(base: DataFrame, landed: DataFrame | None, key: str) -> DataFrame:
+# Alerts raised here take ids from this one on; files that land later bring the bank's own, smaller ids.
+FIRST_RAISED_ID = 10**15
+
+
+def _with_landed(base: DataFrame, loader: LandingLoader, name: str, run_dir: str) -> DataFrame:
+    """Table ``name`` with the landed rows whose key it lacks, kept under ``run_dir``."""
+    landed, key = loader.table(name), KEYS[name]
     if landed is None:
         return base
-    return base.unionByName(landed.join(base.select(key), key, "left_anti"))
+    path = f"{run_dir}/landed/{name}"
+    landed.join(base.select(key), key, "left_anti").select(*base.columns).write.mode("overwrite").parquet(path)
+    return base.unionByName(loader.spark.read.schema(S.SCHEMAS[name]).parquet(path))
 
 
 def bi_refresh(spark: SparkSession, bank: Bank, feed_lines: DataFrame, root: str,
@@ -38,18 +47,11 @@ def bi_refresh(spark: SparkSession, bank: Bank, feed_lines: DataFrame, root: str
     loader = LandingLoader(spark, f"{root}/landing")
     loader.run(feed_lines)
 
-    snapshot = {
-        "customers": bank.customers,
-        "accounts": _with_landed(bank.accounts, loader.table("accounts"), "account_id"),
-        "transactions": _with_landed(bank.transactions, loader.table("transactions"), "txn_id"),
-    }
-    for name, df in snapshot.items():
-        df.write.mode("overwrite").parquet(f"{run_dir}/snapshot/{name}")
-    snap = {n: spark.read.schema(S.SCHEMAS[n]).parquet(f"{run_dir}/snapshot/{n}")
-            for n in snapshot}
-
-    base_alerts = _with_landed(bank.fraud_alerts, loader.table("fraud_alerts"), "alert_id")
-    store = rules.AlertStore(spark, base_alerts, f"{root}/alerts")
+    snap = {"customers": bank.customers,
+            "accounts": _with_landed(bank.accounts, loader, "accounts", run_dir),
+            "transactions": _with_landed(bank.transactions, loader, "transactions", run_dir)}
+    base_alerts = _with_landed(bank.fraud_alerts, loader, "fraud_alerts", run_dir)
+    store = rules.AlertStore(spark, base_alerts, f"{root}/alerts", FIRST_RAISED_ID)
     result = rules.detect_and_alert(spark, snap["transactions"], store, as_of)
     alerts = store.alerts()
 

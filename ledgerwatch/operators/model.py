@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import schema as S
-from ledgerwatch.functions.text import canon, text_eq
+from ledgerwatch.functions.text import canon, text_eq, text_in
+from ledgerwatch.operators.rules import WATCHED_MERCHANTS
 from ledgerwatch.plans import buckets as B
 from ledgerwatch.plans.global_rank import global_row_number
 
 TEST_FROM = "2023-11-01 00:00:00"
 DAY = 86400
 CATEGORICAL = ["txn_type_k", "status_k", "merchant_k", "hour_k", "account_type_k"]
-NUMERIC = ["log_amount", "over_10k", "over_50k", "over_80k", "over_200k", "night_over_10k", "debit_over_80k",
+NUMERIC = ["log_amount", "over_10k", "over_50k", "over_80k", "over_200k", "night_over_10k", "debit_over_80k", "watched_over_50k",
            "log_earlier_txns", "log_earlier_failed", "failed_again", "log_account_days", "log_customer_days"]
 
 
@@ -75,6 +76,7 @@ def alert_features(transactions: DataFrame, accounts: DataFrame, customers: Data
                       [("over_10k", 10000), ("over_50k", 50000), ("over_80k", 80000), ("over_200k", 200000)]],
                     ((amount > 10000) & F.hour("txn_time").between(1, 3)).cast("double").alias("night_over_10k"),
                     ((amount > 80000) & text_eq("txn_type", "DEBIT")).cast("double").alias("debit_over_80k"),
+                    ((amount > 50000) & text_in("merchant_category", WATCHED_MERCHANTS)).cast("double").alias("watched_over_50k"),
                     F.log1p(F.col("txns_before") + F.col("txns_today")).alias("log_earlier_txns"),
                     F.log1p("failures").alias("log_earlier_failed"),
                     ((F.col("failed") == 1) & (F.col("failures") >= 2)).cast("double").alias("failed_again"),

@@ -179,12 +179,14 @@ class AlertStore:
     marker ``<root>/_commits/<n>``.  Readers take only batches with a marker,
     so a run stopped before its marker leaves nothing visible and its rerun
     (under a new batch number) neither loses nor doubles alerts.  The base
-    table is never written.
+    table is never written.  Ids of new alerts start at ``first_id`` or above
+    the largest visible id, whichever is larger.
     """
 
     spark: SparkSession
     base: DataFrame
     root: str
+    first_id: int = 1
 
     def committed(self) -> list[int]:
         return sorted(int(n) for n in list_dir(self.spark, f"{self.root}/_commits") if n.isdigit())
@@ -227,14 +229,14 @@ def detect_and_alert(spark: SparkSession, transactions: DataFrame, store: AlertS
                      as_of=S.DEFAULT_AS_OF, min_failed: int = 3) -> DetectResult:
     """Run the four rules, append only new alerts to the store and count them per rule.
 
-    New alert ids continue above the largest visible id, dense, in rule order
+    New alert ids continue above the largest visible id (see ``first_id`` of the store), dense, in rule order
     then txn_id (a range-partitioned row number, no single-task window).
     """
     current = store.alerts()
     new = all_rule_candidates(transactions, current, as_of, min_failed)
     rule_rank = F.array_position(F.array(*[F.lit(r) for r in RULE_ORDER]), F.col("fraud_type"))
     new = new.withColumn("_rule", rule_rank)
-    max_id = current.agg(F.max("alert_id")).first()[0] or 0
+    max_id = max(current.agg(F.max("alert_id")).first()[0] or 0, store.first_id - 1)
     numbered = global_row_number(new, ["_rule", "txn_id"], name="_rn")
     batch = (numbered.select((F.col("_rn") + F.lit(max_id)).cast("bigint").alias("alert_id"),
                              "txn_id", "fraud_type", "risk_score", "alert_time",

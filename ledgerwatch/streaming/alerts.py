@@ -11,10 +11,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerwatch import schema as S
 from ledgerwatch.functions.text import text_eq
 from ledgerwatch.operators import rules as R
-from ledgerwatch.operators.common import owners, txns
-from ledgerwatch.operators.views import alert_summary_columns
-from ledgerwatch.streaming.common import (compact_log, for_each_batch, read_log, run_to_end,
-                                          write_epoch)
+from ledgerwatch.operators.views import export_alert_summary
+from ledgerwatch.streaming.common import compact_log, for_each_batch, read_log, write_epoch
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("fraud_type", T.StringType()),
@@ -110,22 +108,17 @@ SUMMARY_COLUMNS = ["alert_id", "txn_id", "fraud_type", "risk_score", "alert_time
 def alert_summary_stream(spark: SparkSession, stream: DataFrame, transactions: DataFrame,
                          accounts: DataFrame, customers: DataFrame, out_path: str,
                          root: str) -> None:
-    """Append each arriving alert, enriched for BI, to a Parquet folder exactly once.
+    """Append each arriving alert, enriched for BI, to an epoch log exactly once.
 
-    Stream-static joins: the static side (transactions once per txn_id joined
-    to their owners) is planned once and re-read per micro-batch.  The file
-    sink and its checkpoint make every alert land once, also across restarts.
+    Every micro-batch takes only the transactions that its own alerts name
+    before it collapses repeated ones and looks up their owners.
     """
-    t = txns(transactions, ["account_id", "amount", "txn_type", "location_city",
-                            "merchant_category"])
-    dims = owners(accounts, customers, ["account_type"], ["full_name", "city", "state"])
-    static = t.join(dims, "account_id", "inner")
-    enriched = alert_summary_columns(
-        stream.select("alert_id", "txn_id", "fraud_type", "risk_score", "alert_time")
-        .join(static, "txn_id", "inner"))
-    run_to_end(enriched.writeStream.format("parquet").option("path", out_path), f"{root}/checkpoint")
+    def enrich(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(export_alert_summary(batch, transactions, accounts, customers), out_path, epoch_id)
+
+    for_each_batch(stream, enrich, f"{root}/checkpoint")
 
 
 def enriched_alerts(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
-    """The BI folder written by :func:`alert_summary_stream`."""
-    return spark.read.schema(schema).parquet(out_path)
+    """The alerts written by :func:`alert_summary_stream`."""
+    return read_log(spark, out_path, schema).drop("epoch")

@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines; one that loses lines and keeps only short ones goes."""
+    """Documents without repeated lines; one that loses lines and has no word left goes."""
     others = [c for c in COLUMNS if c not in ("doc_id", "text", "n_chars")]
-    left = F.exists(F.split("text", "\n"), lambda x: F.length(x) >= line_dedup.LEAST_CHARS)
+    left = F.col("text").rlike(r"[\p{L}\p{N}]")
     return (line_dedup.dedup_lines(docs, others).where((F.col("n_removed") == 0) | left)
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 

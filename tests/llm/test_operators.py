@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerwatch.llm import (bpe, columns, decision_list, line_dedup, markov_lm, mixing, ngram_join, permutation_index, queries, sharding,
                              toxicity, warc)
 
@@ -101,6 +102,14 @@ def test_similar_lines_keep_one(spark, odd, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_documents_of_short_lines_lose_only_their_shared_footer(spark):
+    footer = "This footer stands below each of these made-up texts."
+    texts = [f"{prose(1, 20)}\n{footer}", f"Roses bloom\nviolets wilt\n{footer}", f"春眠不覚暁\n{footer}", footer, f"--\n{footer}"]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: texts[0], 1: "Roses bloom\nviolets wilt", 2: "春眠不覚暁"}
+
+
 def brute_components(texts: dict[int, str]) -> dict[int, int]:
     sets = {}
     for i, t in texts.items():

@@ -7,7 +7,9 @@ similarity decides, and connected components of the links keep one line each.
 Exactly equal lines are one entry throughout.  Lines with equal bands link to
 one of them and to their neighbour, first within a task and then among the
 tasks' own picks, so a line copied into a third of all documents costs each task
-one entry, and no group becomes all its pairs.
+one entry, and no group of copies becomes all its pairs.  Where lines with an
+equal band lie in different components after that, as those of one template do,
+they are compared with each other in blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ LEAST_CHARS = 30
 FRAGMENT_ENTRIES = 1_000_000
 # The filter for candidate lines has so many 64-bit words, whatever the corpus.
 FILTER_WORDS = 1 << 18
+# Lines of a band value that one task compares with as many others.
+BLOCK_LINES = 1000
+# Bits of the sketch that rules out most pairs of a block.
+SKETCH_BITS = 1024
 BATCH_BYTES = 4_000_000
 # Characters of lines that are hashed together, few enough for a processor's cache.
 BLOCK = 1 << 16
@@ -86,8 +92,11 @@ def band_values(lines: list[str]) -> np.ndarray:
     return out
 
 
-def _links(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between entries of equal value, and the places of the values' first entries."""
+def _links(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links between entries of equal value (two keys and the value), and the places of the values' first entries.
+
+    The links of a value name all its keys, if there are several.
+    """
     mixed = (keys.astype(np.uint64) ^ values) * np.uint64(0xD6E8FEB86659FD93)
     order = np.lexsort((mixed, values))
     values, keys = values[order], keys[order]
@@ -95,10 +104,10 @@ def _links(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     new[1:] = values[1:] != values[:-1]
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     later = np.flatnonzero(~new)
-    pairs = np.concatenate([np.stack([keys[first[later]], keys[later]], 1), np.stack([keys[later - 1], keys[later]], 1)])
-    pairs = np.sort(pairs[pairs[:, 0] != pairs[:, 1]], 1)
-    pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-    return pairs[:, 0], pairs[:, 1], order[new]
+    left, right = np.concatenate([keys[first[later]], keys[later - 1]]), np.concatenate([keys[later], keys[later]])
+    links = np.stack([np.minimum(left, right), np.maximum(left, right), np.tile(values[later], 2).view(np.int64)], 1)[left != right]
+    links = np.unique(links, axis=0) if len(links) else links
+    return links[:, 0], links[:, 1], links[:, 2], order[new]
 
 
 def line_key(line: str) -> int:
@@ -108,7 +117,7 @@ def line_key(line: str) -> int:
 
 
 def _band(fragments: int):
-    """Texts to rows of packed entries (fragment, keys, values), or of links found already (fragment below 0)."""
+    """Texts to rows of packed entries (fragment, keys, values), or of links found already (fragment below 0, two keys for each value)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,14 +127,14 @@ def _band(fragments: int):
                     continue
                 keys = np.repeat(np.fromiter(map(line_key, lines), np.int64, len(lines)), BANDS)
                 values = band_values(lines).ravel()
-                left, right, first = _links(values, keys)
+                left, right, shared, first = _links(values, keys)
                 keys, values = keys[first], values[first]
                 fragment = (values % np.uint64(fragments)).astype(np.int64)
                 order = np.argsort(fragment, kind="stable")
                 cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
                 rows = [(f, keys[o].tobytes(), values[o].tobytes()) for f in np.flatnonzero(np.diff(cuts)).tolist() for o in [order[cuts[f] : cuts[f + 1]]]]
                 if len(left):
-                    rows.append((-1 - int(abs(left[0]) % fragments), left.tobytes(), right.tobytes()))
+                    rows.append((-1 - int(abs(left[0]) % fragments), np.stack([left, right], 1).tobytes(), shared.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.binary(), pa.binary()], strict=True)],
                                                  ["fragment", "keys", "values"])
 
@@ -134,9 +143,13 @@ def _band(fragments: int):
 
 def _join(key: tuple, table: pa.Table) -> pa.Table:
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
-    packed = b"".join(table["values"].to_pylist())
-    left, right = (keys, np.frombuffer(packed, np.int64)) if key[0].as_py() < 0 else _links(np.frombuffer(packed, np.uint64), keys)[:2]
-    return pa.table({"a": left, "b": right})
+    values = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint64)
+    left, right, shared = (keys[::2], keys[1::2], values.view(np.int64)) if key[0].as_py() < 0 else _links(values, keys)[:3]
+    return pa.table({"a": left, "b": right, "value": shared})
+
+
+def _alike(x: set[int], y: set[int]) -> bool:
+    return min(len(x), len(y)) >= SIMILAR * max(len(x), len(y)) and (both := len(x & y)) >= SIMILAR * (len(x) + len(y) - both)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +159,71 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, starts = _shingles(list(lines.values()))
         ends = starts.tolist()
         sets = {key: set(hashes[ends[k] : ends[k + 1]].tolist()) for k, key in enumerate(lines)}
-        keep = []
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            x, y = sets[a], sets[b]
-            keep.append(min(len(x), len(y)) >= SIMILAR * max(len(x), len(y)) and (both := len(x & y)) >= SIMILAR * (len(x) + len(y) - both))
+        keep = [_alike(sets[a], sets[b]) for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sketches(lines: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each line's distinct shingles, how many they are, and the parity of their number at each bit of a sketch.
+
+    Two sketches differ in no more bits than there are shingles in only one of the lines.
+    """
+    hashes, starts = _shingles(lines)
+    sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    at = np.concatenate(sets).astype(np.int64) % SKETCH_BITS + np.repeat(np.arange(len(sets)) * SKETCH_BITS, sizes)
+    odd = np.bincount(at, minlength=len(sets) * SKETCH_BITS).astype(np.uint8) & 1
+    return sets, sizes, np.packbits(odd).view(np.uint64).reshape(len(sets), -1)
+
+
+def _block_links(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Links between similar lines of two blocks, as many as it takes to join their components."""
+    pairs: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        both = pa.concat_tables([left, right]).select(["key", "line", "home"])
+        keys, place = np.unique(both["key"].to_numpy(), return_index=True)
+        both = both.take(place)
+        (sets, sizes, bits), homes = _sketches(both["line"].to_pylist()), both["home"].to_numpy().copy()
+        mine, others = (np.unique(np.searchsorted(keys, t["key"].to_numpy())) for t in (left, right))
+        other_bits, other_sizes = bits[others], sizes[others]
+        for k in mine.tolist():
+            apart = np.bitwise_count(other_bits ^ bits[k]).sum(1, dtype=np.int64)
+            # Similar lines have at most this share of all their shingles apart.
+            near = others[(apart * (1 + SIMILAR) <= (1 - SIMILAR) * (sizes[k] + other_sizes) + 1e-6) & (homes[others] != homes[k])]
+            own = set(sets[k].tolist()) if len(near) else set()
+            for j in near.tolist():
+                if homes[j] != homes[k] and _alike(own, set(sets[j].tolist())):
+                    pairs.append((int(keys[k]), int(keys[j])))
+                    homes[homes == homes[j]] = homes[k]
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def _other_links(links: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links (a, b) between lines that share a band's value but lie in different ``groups``."""
+    spark = links.sparkSession
+    path = scratch_path(spark, "band-lines")
+    (links.select("value", F.explode(F.array("a", "b")).alias("key")).distinct()
+     .join(groups, "key", "left").select("value", "key", F.coalesce("component", "key").alias("home")).write.parquet(path))
+    placed = spark.read.schema("value long, key long, home long").parquet(path)
+    # Two lines of a value have been compared already.
+    blocks = lambda n: F.ceil(n / BLOCK_LINES).cast("int")
+    mixed = (placed.groupBy("value", "home").count().groupBy("value")
+             .agg(F.max_by("home", F.struct("count", "home")).alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"))
+             .where("n > 2 and n > most").select("value", "main", blocks(F.col("n") - F.col("most")).alias("rows"), blocks(F.col("n")).alias("columns")))
+    path = scratch_path(spark, "mixed-bands")
+    placed.join(mixed, "value").write.parquet(path)
+    among = spark.read.schema("value long, key long, home long, main long, rows int, columns int").parquet(path)
+    heaps = among.count() // BLOCK_LINES + 1
+    among = among.join(lines, "key").withColumn("heap", F.pmod(F.xxhash64("value"), F.lit(heaps)).cast("int"))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = among.where("home != main").withColumn("i", own("rows")).withColumn("j", every("columns"))
+    # New columns throughout, or the two sides couldn't be told apart.
+    right = among.withColumn("j", own("columns")).withColumn("i", every("rows"))
+    side = lambda d: d.select(*[F.col(c).alias(c) for c in ("heap", "i", "j", "key", "line", "home")]).groupBy("heap", "i", "j")
+    return side(left).cogroup(side(right)).applyInArrow(_block_links, "a long, b long")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.length("line") >= LEAST_CHARS)
             .withColumn("key", F.xxhash64("line")))
@@ -165,9 +236,12 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     # A line has a hundred characters or more, on the whole.
     fragments = max(32, int(size / 100 * BANDS / FRAGMENT_ENTRIES))
-    path = scratch_path(spark, "line-pairs")
+    path = scratch_path(spark, "band-links")
     (docs.select("text").mapInArrow(_band(fragments), "fragment int, keys binary, values binary")
-     .groupBy("fragment").applyInArrow(_join, "a long, b long").distinct().write.parquet(path))
+     .groupBy("fragment").applyInArrow(_join, "a long, b long, value long").write.parquet(path))
+    links = spark.read.schema("a long, b long, value long").parquet(path)
+    path = scratch_path(spark, "line-pairs")
+    links.select("a", "b").distinct().write.parquet(path)
     pairs = spark.read.schema("a long, b long").parquet(path)
 
     # Only candidates' lines need to be shuffled: a filter of fixed size holds back most others.
@@ -193,7 +267,15 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     side = lambda s: lines.select(F.col("key").alias(s), F.col("line").alias(f"{s}_line"))
     path = scratch_path(spark, "line-links")
     pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_line", "b_line").mapInArrow(_verify, "a long, b long").write.parquet(path)
-    return connected_components(spark.read.schema("a long, b long").parquet(path), "a", "b").withColumnRenamed("vertex", "key")
+    similar = spark.read.schema("a long, b long").parquet(path)
+    groups = connected_components(similar, "a", "b").withColumnRenamed("vertex", "key")
+
+    path = scratch_path(spark, "other-links")
+    _other_links(links, groups, lines).write.parquet(path)
+    more = spark.read.schema("a long, b long").parquet(path)
+    if more.limit(1).count() == 0:
+        return groups
+    return connected_components(similar.unionByName(more), "a", "b").withColumnRenamed("vertex", "key")
 
 
 def dedup_lines(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -102,6 +102,21 @@ def test_similar_lines_keep_one(spark, odd, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_near_copies_are_found_among_many_lines_of_one_template(spark):
+    draw, frame = random.Random(8), prose(7, 40)[:176]
+    letters = lambda n: "".join(draw.choices("klmnopqrstuvwxyz", k=n))
+    lines = []
+    for _ in range(600):
+        own = letters(14)
+        lines += [f"{frame} {own}{letters(23)}", f"{frame} {own}{letters(23)}"]
+    shingles = lambda x: {x[k : k + 10] for k in range(len(x) - 9)}
+    alike = lambda a, b: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    assert alike(lines[0], lines[1]) > 0.77 and alike(lines[0], lines[2]) < 0.70
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(8)
+    kept = {r.doc_id for r in line_dedup.dedup_lines(docs).collect() if r.text}
+    assert kept >= set(range(0, 1200, 2)) and len(kept) < 620
+
+
 def test_documents_of_short_lines_lose_only_their_shared_footer(spark):
     footer = "This footer stands below each of these made-up texts."
     texts = [f"{prose(1, 20)}\n{footer}", f"Roses bloom\nviolets wilt\n{footer}", f"春眠不覚暁\n{footer}", footer, f"--\n{footer}"]

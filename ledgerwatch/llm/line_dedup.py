@@ -3,6 +3,7 @@
 Lines are compared by their character shingles: MinHash signatures, cut into
 bands, bring similar lines together with high recall, the exact Jaccard
 similarity decides, and connected components of the links keep one line each.
+Lines too short for a shingle are compared as they are.
 
 Exactly equal lines are one entry throughout.  Lines with equal bands link to
 one of them and to their neighbour, first within a task and then among the
@@ -31,8 +32,6 @@ SHINGLE, SIMILAR = 10, 0.75
 SIGNATURE, ROWS = 32, 4
 ORDERS = np.stack([np.arange(SIGNATURE), np.random.default_rng(6).permutation(SIGNATURE)])
 BANDS = len(ORDERS) * SIGNATURE // ROWS
-# Shorter lines are left alone.
-LEAST_CHARS = 30
 # Entries of bands that one task compares.
 FRAGMENT_ENTRIES = 1_000_000
 # The filter for candidate lines has so many 64-bit words, whatever the corpus.
@@ -122,7 +121,7 @@ def _band(fragments: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in runs(batch["text"], BATCH_BYTES):
-                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_CHARS})
+                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= SHINGLE})
                 if not lines:
                     continue
                 keys = np.repeat(np.fromiter(map(line_key, lines), np.int64, len(lines)), BANDS)
@@ -225,7 +224,8 @@ def _other_links(links: DataFrame, groups: DataFrame, lines: DataFrame) -> DataF
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.length("line") >= LEAST_CHARS)
+    # Blank lines only part the others.
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
             .withColumn("key", F.xxhash64("line")))
 
 
@@ -255,7 +255,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in runs(batch["text"], BATCH_BYTES):
-                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= LEAST_CHARS})
+                lines = list({x: 0 for t in batch["text"][a:b].to_pylist() for x in (t or "").split("\n") if len(x) >= SHINGLE})
                 keys = np.fromiter(map(line_key, lines), np.int64, len(lines))
                 some = np.flatnonzero(held.value[(keys >> 6) % FILTER_WORDS] >> (keys & 63) & 1)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array([lines[i] for i in some.tolist()], pa.string())], ["key", "line"])
@@ -282,7 +282,7 @@ def dedup_lines(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Keep, of similar lines, the one in the smallest doc_id, and there the first.
 
     Returns (doc_id, text, n_lines, n_removed) and the columns to ``carry`` for
-    every row of ``docs``; a null text stays null and has no lines.  Lines under LEAST_CHARS characters stay.
+    every row of ``docs``; a null text stays null and has no lines.  Blank lines stay.
     A document whose lines all go has an empty text.  Rows with the same doc_id
     count as one document, rows without one lose no lines.
     """

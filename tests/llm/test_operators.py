@@ -95,13 +95,19 @@ def test_similar_lines_keep_one(spark, odd, empty):
     near = [x[:60] + "Q" + x[61:] for x in lines]
     docs = spark.createDataFrame([(k, f"Title\n{a}\n{b}") for k, (a, b) in enumerate(zip(lines, near[1:] + near[:1], strict=True))], "doc_id long, text string")
     rows = line_dedup.dedup_lines(docs).collect()
-    left = Counter(line[:50] for r in rows for line in r.text.split("\n"))
-    assert left.pop("Title") == 40 and set(left.values()) == {1} and len(left) == 40
+    left = Counter(line[:50] for r in rows if r.text for line in r.text.split("\n"))
+    assert left.pop("Title") == 1 and set(left.values()) == {1} and len(left) == 40
     kept = {r.doc_id: r for r in line_dedup.dedup_lines(odd).collect() if r.doc_id is not None}
     assert kept[0].text is None and kept[3].text == "one" and kept[7].n_removed == 0
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_copies_of_short_lines_go_and_blank_lines_stay(spark):
+    texts = ["All rights reserved.\n\nOne\n吾輩は猫である。", "Own words\n\nAll rights reserved.\n \t\nOne", "吾輩は猫である。\n\nTwo\nALL RIGHTS RESERVED."]
+    rows = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: ("Own words\n\n \t", 2), 2: ("\nTwo", 2)}
+
+
 def test_near_copies_are_found_among_many_lines_of_one_template(spark):
     draw, frame = random.Random(8), prose(7, 40)[:176]
     letters = lambda n: "".join(draw.choices("klmnopqrstuvwxyz", k=n))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, decision_list, line_dedup, markov_lm, mixing, ngram_join, permutation_index, sharding, toxicity, warc
+from ledgerwatch.llm import (bpe, decision_list, line_dedup, markov_lm, mixing, ngram_join, periodic_runs, permutation_index, sharding,
+                             token_counts, toxicity, warc)
 
 
 def _key_remainder(n: int) -> Column:
@@ -100,3 +101,22 @@ def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def dedup_document_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that a document before it has alike."""
     return line_dedup.dedup_lines(spark.read.parquet(f"{base}/documents.parquet"))
+
+
+def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Token count of every document under a SentencePiece model, and whether it exceeds a context of 4,096."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        counted = token_counts.count_tokens(spark.read.parquet(f"{base}/documents.parquet"), f.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each row of ``docs``, the longest, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

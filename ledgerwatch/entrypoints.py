@@ -11,8 +11,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import (approx, casework, dedup, detectors, kpi, model, quality, ranks, rings,
-                                   risk, rules, sequences, trends, views)
+from ledgerwatch.operators import (approx, casework, dedup, detectors, kpi, linkage, model, network, quality, ranks,
+                                   rings, risk, rules, sequences, shifts, signals, trends, views)
 from ledgerwatch import schema
 from ledgerwatch.jobs import bi_refresh as bi_refresh_job
 from ledgerwatch.jobs import profile_upsert
@@ -220,6 +220,37 @@ def open_alert_backlog(spark: SparkSession, base: str) -> DataFrame:
                                        read_table(spark, base, "alert_resolutions"))
 
 
+def alert_resolution_survival(spark: SparkSession, base: str, as_of: str = schema.DEFAULT_AS_OF) -> DataFrame:
+    """Share of alerts still open after so many hours, counting those not yet resolved."""
+    return casework.alert_resolution_survival(read_table(spark, base, "fraud_alerts"),
+                                              read_table(spark, base, "alert_resolutions"), as_of)
+
+
+def alert_signal_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Signals that occur together in alerted transactions, and how strongly they point to an alert."""
+    work_root(spark)
+    b = _bank(spark, base)
+    return signals.alert_signal_sets(b.transactions, b.fraud_alerts)
+
+
+# Customers and accounts -----------------------------------------------------
+
+def customer_record_linkage(spark: SparkSession, base: str) -> DataFrame:
+    """People whom the bank and its card business hold under separate records."""
+    return linkage.customer_record_linkage(read_table(spark, base, "customers"), read_table(spark, base, "card_customers"))
+
+
+def alert_risk_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Closeness of every account to alerted accounts through shared devices and addresses."""
+    b = _bank(spark, base)
+    return network.alert_risk_spread(b.transactions, b.fraud_alerts)
+
+
+def spending_shift(spark: SparkSession, base: str) -> DataFrame:
+    """The day after which each account's daily spending changed most."""
+    return shifts.spending_shift(read_table(spark, base, "transactions"))
+
+
 # Views and exports ----------------------------------------------------------
 
 def transaction_summary_view(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch import schema as S
 from ledgerwatch.functions.money import epoch_seconds
 from ledgerwatch.functions.text import canon, lower_key
 from ledgerwatch.operators.common import alerted_txns
@@ -89,3 +90,22 @@ def open_alert_backlog(fraud_alerts: DataFrame, resolutions: DataFrame) -> DataF
     so_far = Window.partitionBy("fraud_type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (calendar.join(daily, ["day", "fraud_type"], "left").fillna(0, ["raised", "closed"])
             .withColumn("open_at_end", F.sum(F.col("raised") - F.col("closed")).over(so_far)))
+
+
+def alert_resolution_survival(fraud_alerts: DataFrame, resolutions: DataFrame, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
+    """Share of alerts still open after so many hours, per fraud type, by the product-limit estimate.
+
+    Alerts that are open at ``as_of`` count as watched until then, so slow cases
+    don't drop out of the figures.  Equal times collapse into counts first; the
+    windows then run over one row per fraud type and hour.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    closed = resolutions.where(F.col("resolved_at") <= now).groupBy("alert_id").agg(F.min("resolved_at").alias("closed_at"))
+    hours = F.greatest(F.floor((epoch_seconds(F.coalesce("closed_at", now)) - epoch_seconds("alert_time")) / 3600), F.lit(0))
+    timed = (fraud_alerts.where(F.col("alert_time") <= now).join(closed, "alert_id", "left")
+             .groupBy(lower_key("fraud_type").alias("fraud_type"), hours.alias("hours"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count("closed_at").alias("resolved_alerts")))
+    by_time = Window.partitionBy("fraud_type").orderBy("hours")
+    return (timed.withColumn("at_risk", F.sum("n").over(by_time.rowsBetween(0, Window.unboundedFollowing)))
+            .withColumn("open_share", F.product(1 - F.col("resolved_alerts") / F.col("at_risk")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .where("resolved_alerts > 0").select("fraud_type", "hours", "at_risk", "resolved_alerts", "open_share"))

@@ -49,6 +49,13 @@ FEED_LINES = T.StructType([
 
 ALERT_RESOLUTIONS = T.StructType([T.StructField("alert_id", LONG), T.StructField("resolved_at", TS)])
 
+# The card business keeps customer records of its own.
+CARD_CUSTOMERS = T.StructType([
+    T.StructField("card_customer_id", LONG), T.StructField("full_name", STR),
+    T.StructField("phone", STR), T.StructField("email", STR),
+    T.StructField("city", STR), T.StructField("created_at", TS),
+])
+
 SCHEMAS = {
     "customers": CUSTOMERS,
     "accounts": ACCOUNTS,
@@ -57,6 +64,7 @@ SCHEMAS = {
     "feed_lines": FEED_LINES,
     "extract_lines": FEED_LINES,
     "alert_resolutions": ALERT_RESOLUTIONS,
+    "card_customers": CARD_CUSTOMERS,
 }
 BANK_TABLES = ["customers", "accounts", "transactions", "fraud_alerts"]
 

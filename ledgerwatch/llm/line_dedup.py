@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import bound_batches, runs
-from ledgerwatch.plans.components import connected_components
+from ledgerwatch.llm.union_find import components
 from ledgerwatch.session import scratch_path
 
 SHINGLE, SIMILAR = 10, 0.75
@@ -176,7 +176,7 @@ def _sketches(lines: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
 
 
 def _block_links(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Links between similar lines of two blocks, as many as it takes to join their components."""
+    """Links between the components of similar lines of two blocks, as many as it takes to join these."""
     pairs: list[tuple[int, int]] = []
     if len(left) and len(right):
         both = pa.concat_tables([left, right]).select(["key", "line", "home"])
@@ -192,13 +192,13 @@ def _block_links(left: pa.Table, right: pa.Table) -> pa.Table:
             own = set(sets[k].tolist()) if len(near) else set()
             for j in near.tolist():
                 if homes[j] != homes[k] and _alike(own, set(sets[j].tolist())):
-                    pairs.append((int(keys[k]), int(keys[j])))
+                    pairs.append((int(homes[k]), int(homes[j])))
                     homes[homes == homes[j]] = homes[k]
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
 
 def _other_links(links: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (a, b) between lines that share a band's value but lie in different ``groups``."""
+    """Links (a, b) between ``groups`` that have similar lines with the same value of a band; a line in no group is one."""
     spark = links.sparkSession
     path = scratch_path(spark, "band-lines")
     (links.select("value", F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -225,7 +225,7 @@ def _other_links(links: DataFrame, groups: DataFrame, lines: DataFrame) -> DataF
 
 def _lines(docs: DataFrame) -> DataFrame:
     # Blank lines only part the others.
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"(?U)\S"))
             .withColumn("key", F.xxhash64("line")))
 
 
@@ -268,14 +268,16 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "line-links")
     pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_line", "b_line").mapInArrow(_verify, "a long, b long").write.parquet(path)
     similar = spark.read.schema("a long, b long").parquet(path)
-    groups = connected_components(similar, "a", "b").withColumnRenamed("vertex", "key")
+    groups = components(similar).withColumnRenamed("vertex", "key")
 
     path = scratch_path(spark, "other-links")
     _other_links(links, groups, lines).write.parquet(path)
     more = spark.read.schema("a long, b long").parquet(path)
     if more.limit(1).count() == 0:
         return groups
-    return connected_components(similar.unionByName(more), "a", "b").withColumnRenamed("vertex", "key")
+    # These links join whole components, and lines that were in none.
+    joined = components(more).select(F.col("vertex").alias("component"), F.col("component").alias("joined"))
+    return (groups.join(joined, "component", "full").select(F.coalesce("key", "component").alias("key"), F.coalesce("joined", "component").alias("component")))
 
 
 def dedup_lines(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -284,19 +286,21 @@ def dedup_lines(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Returns (doc_id, text, n_lines, n_removed) and the columns to ``carry`` for
     every row of ``docs``; a null text stays null and has no lines.  Blank lines stay.
     A document whose lines all go has an empty text.  Rows with the same doc_id
-    count as one document, rows without one lose no lines.
+    and text count as one document, different texts under one doc_id as several;
+    rows without a doc_id lose no lines.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", *carry)
     path = scratch_path(spark, "line-groups")
-    (_lines(docs).select("doc_id", "line_no", "key").where("doc_id is not null")
-     .join(similar_lines(docs), "key", "left").select("doc_id", "line_no", F.coalesce("component", "key").alias("group")).write.parquet(path))
+    document = ["doc_id", "content"]
+    (_lines(docs).select(*document, "line_no", "key").where("doc_id is not null")
+     .join(similar_lines(docs), "key", "left").select(*document, "line_no", F.coalesce("component", "key").alias("group")).write.parquet(path))
     placed = spark.read.parquet(path)
-    first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = (placed.join(first, "group").where(F.struct("doc_id", "line_no") != F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")))
+    first = placed.groupBy("group").agg(F.min(F.struct(*document, "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = (placed.join(first, "group").where(F.struct(*document, "line_no") != F.col("first"))
+            .groupBy(*document).agg(F.collect_set("line_no").alias("gone")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
-    return docs.join(gone, "doc_id", "left").select(
+    return docs.withColumn("content", F.xxhash64("text")).join(gone, document, "left").select(
         "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"), *carry)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerwatch.llm import (bpe, columns, decision_list, line_dedup, markov_lm, mixing, ngram_join, permutation_index, queries, sharding,
-                             toxicity, warc)
+                             toxicity, union_find, warc)
 
 DOC = "doc_id long, text string, score double, n string"
 ODD = [None, "", " \n\t ", "one", "one", "Ünï çödé 漢字 🙂\x1c x", "w " * 30_000, "a" * 20_000]
@@ -108,6 +108,23 @@ def test_copies_of_short_lines_go_and_blank_lines_stay(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: ("Own words\n\n \t", 2), 2: ("\nTwo", 2)}
 
 
+def test_different_texts_under_one_id_lose_only_lines_that_stay_elsewhere(spark):
+    shared, own = prose(1, 20), [prose(k, 20) for k in (2, 3, 4)]
+    rows = [(1, f"{own[0]}\n{shared}"), (1, f"{shared}\n{own[1]}"), (1, f"{shared}\n{own[1]}"), (2, f"{own[2]}\n{shared}"), (None, shared)]
+    left = [r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.doc_id is not None]
+    assert len(left) == 4 and {x for t in left for x in t.split("\n")} == {shared, *own}
+    assert sum(shared in t.split("\n") for t in set(left)) == 1
+
+
+@pytest.mark.parametrize("links_per_task", [5, 1000])
+def test_components_join_across_tasks(spark, links_per_task):
+    chain = [(k, k + 3) for k in range(0, 300)] + [(1001, 1000), (7, 4)]
+    links = spark.createDataFrame(random.Random(1).sample(chain, len(chain)), "a long, b long").repartition(16)
+    found = {r.vertex: r.component for r in union_find.components(links, links_per_task).collect()}
+    assert found == {k: k % 3 for k in range(303)} | {1000: 1000, 1001: 1000}
+    assert union_find.components(links.limit(0)).count() == 0
+
+
 def test_near_copies_are_found_among_many_lines_of_one_template(spark):
     draw, frame = random.Random(8), prose(7, 40)[:176]
     letters = lambda n: "".join(draw.choices("klmnopqrstuvwxyz", k=n))

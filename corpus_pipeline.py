@@ -31,9 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
-    copies = ngram_join.link_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One document of each group of similar ones, the first in the table.
+
+    Rows are told apart by a number of their own, so repeated rows are copies,
+    different texts under one doc_id are not, and a null doc_id is no exception.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.link_documents(rows.select(F.col("row").alias("doc_id"), "text"))
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select(*COLUMNS)
 
 
 def even_out_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

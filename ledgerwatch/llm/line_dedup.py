@@ -153,13 +153,17 @@ def _alike(x: set[int], y: set[int]) -> bool:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets of character shingles are similar enough."""
-    for batch in (b[k : k + 1000] for b in batches for k in range(0, len(b), 1000)):
-        lines = dict(zip(batch["a"].to_pylist() + batch["b"].to_pylist(), batch["a_line"].to_pylist() + batch["b_line"].to_pylist(), strict=True))
-        hashes, starts = _shingles(list(lines.values()))
-        ends = starts.tolist()
-        sets = {key: set(hashes[ends[k] : ends[k + 1]].tolist()) for k, key in enumerate(lines)}
-        keep = [_alike(sets[a], sets[b]) for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    for batch in (batch.slice(i, j - i) for batch in batches for i, j in runs(batch["a_line"], BLOCK)):
+        n = len(batch)
+        hashes, starts = _shingles(batch["a_line"].to_pylist() + batch["b_line"].to_pylist())
+        line = np.repeat(np.arange(2 * n, dtype=np.uint64), np.diff(starts))
+        # Sorted by pair, shingle and side, what both lines have lies next to each other.
+        entries = np.sort((line % n) << np.uint64(33) | hashes.astype(np.uint64) << np.uint64(1) | (line >= n))
+        entries = entries[np.append(True, entries[1:] != entries[:-1])]
+        pair = (entries >> np.uint64(33)).astype(np.int64)
+        shared = np.bincount(pair[1:][entries[1:] >> np.uint64(1) == entries[:-1] >> np.uint64(1)], minlength=n)
+        keep = shared >= SIMILAR * (np.bincount(pair, minlength=n) - shared)
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
 
 
 def _sketches(lines: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

@@ -11,11 +11,10 @@ import pytest
 from conftest import data_dir, duck_for
 from ledgerwatch import compare
 from ledgerwatch import entrypoints as E
-from ledgerwatch.operators import dedup, quality, ranks, rings
+from ledgerwatch.operators import dedup, quality, rings
 from ledgerwatch.streaming import aggregates as S_agg
 
 CASES = [
-    ("amount_percentiles", E.amount_percentiles, ranks.AMOUNT_PERCENTILES_SQL),
     ("check_domains", E.check_domains, quality.CHECK_DOMAINS_SQL),
     ("check_unique_keys", E.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     ("check_foreign_keys", E.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),

@@ -100,10 +100,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     size = pages.agg(F.sum(F.octet_length(payload(F.col("html"))))).first()[0] or 0
     n = int(size // ARCHIVE_BYTES) + pages.sparkSession.sparkContext.defaultParallelism
-    again = mark_revisits(pages).where("refers_to is not null").select("page_id", "refers_to").distinct().repartition(n, "page_id")
-    rows = (pages.select("page_id", "url", payload(F.col("html")).alias("body")).repartition(n, "page_id")
-            .withColumn("digest", F.sha2("body", 256)))
-    rows = rows.join(again, "page_id", "left")
+    again = mark_revisits(pages).where("refers_to is not null").distinct().repartition(n, "page_id", "digest")
+    rows = (pages.select("page_id", "url", payload(F.col("html")).alias("body")).withColumn("digest", F.sha2("body", 256))
+            .repartition(n, "page_id", "digest").join(again, ["page_id", "digest"], "left"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(*(v.as_py() for v in row), date) for batch in batches for row in zip(*batch.columns, strict=True))

@@ -76,6 +76,14 @@ def test_archives_round_trip(spark, empty):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_a_text_found_once_is_archived_whatever_else_has_its_page_id(spark, tmp_path):
+    shared, own = "<p>" + prose(1, 60), "<p>" + prose(2, 60)
+    rows = [(1, "u", shared), (2, "u", shared), (2, "u", own), (2, "u", own), (3, "u", own)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
+    got = sorted((r.page_id, r.refers_to or 0, (r.payload or b"").decode()) for r in warc.read_archives(spark, f"{tmp_path}/archives").collect())
+    assert got == sorted([(1, 0, shared), (2, 1, ""), (2, 0, own), (2, 0, own), (3, 2, "")])
+
+
 def test_neighbours_are_the_nearest(spark):
     draw = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(draw.standard_normal((900, 16)))]

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import (approx, casework, dedup, detectors, kpi, linkage, model, network, quality, ranks,
-                                   rings, risk, rules, sequences, shifts, signals, trends, views)
+                                   rings, risk, rules, sequences, shifts, signals, statements, trends, views)
 from ledgerwatch import schema
 from ledgerwatch.jobs import bi_refresh as bi_refresh_job
 from ledgerwatch.jobs import profile_upsert
@@ -246,6 +246,16 @@ def alert_risk_spread(spark: SparkSession, base: str) -> DataFrame:
     return network.alert_risk_spread(b.transactions, b.fraud_alerts)
 
 
+def dense_account_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of accounts that use many of the same devices and addresses."""
+    return network.dense_account_groups(read_table(spark, base, "transactions"))
+
+
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Opening balance, money in, money out and closing balance per account and month."""
+    return statements.account_statements(read_table(spark, base, "accounts"), read_table(spark, base, "transactions"))
+
+
 def spending_shift(spark: SparkSession, base: str) -> DataFrame:
     """The day after which each account's daily spending changed most."""
     return shifts.spending_shift(read_table(spark, base, "transactions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import canon
 from ledgerwatch.operators.common import alerted_txns
+from ledgerwatch.plans.components import connected_components
 from ledgerwatch.session import scratch_path
 
 
@@ -72,3 +73,67 @@ def alert_risk_spread(transactions: DataFrame, fraud_alerts: DataFrame, jump: fl
         # Later rounds add at most the last change once more for each round that steps have travelled.
         if change * rounds <= tolerance:
             return now.select("account_id", "alerted", (F.col("steps") / steps).alias("risk_share"))
+
+
+def _with_degrees(links: DataFrame) -> DataFrame:
+    """Links with the number of links that their account and their identifier have."""
+    degree = lambda end: links.select(end).groupBy(end).agg(F.count(F.lit(1)).alias(f"{end}_links"))
+    return (links.select("account_id", "identifier").join(degree("account_id"), "account_id")
+            .join(degree("identifier"), "identifier"))
+
+
+def _groups(core: DataFrame) -> DataFrame:
+    """(account_id, group_id, group_accounts, group_identifiers) of every account in ``core``.
+
+    Accounts of an identifier are tied to its smallest one, so the edges are no
+    more than the links.
+    """
+    centres = core.groupBy("identifier").agg(F.min("account_id").alias("centre"))
+    ties = core.join(centres, "identifier").where("account_id != centre").select("account_id", "centre")
+    labels = connected_components(ties, "account_id", "centre").withColumnRenamed("vertex", "account_id")
+    label = F.coalesce("component", "account_id").alias("group_id")
+    members = core.select("account_id").distinct().join(labels, "account_id", "left").select("account_id", label)
+    held = (centres.groupBy(F.col("centre").alias("account_id")).agg(F.count(F.lit(1)).alias("held")))
+    sizes = (members.join(held, "account_id", "left").groupBy("group_id")
+             .agg(F.count(F.lit(1)).alias("group_accounts"), F.sum(F.coalesce("held", F.lit(0))).cast("long").alias("group_identifiers")))
+    return members.join(sizes, "group_id").select("account_id", "group_id", "group_accounts", "group_identifiers")
+
+
+def dense_account_groups(transactions: DataFrame) -> DataFrame:
+    """Tightly knit groups of accounts that use many of the same devices and addresses.
+
+    In a group of level k every account, device and address has at least k links
+    to other members.  Returns one row per account with a link: its highest
+    level, and the smallest account, the accounts and the identifiers of its
+    group there.  An account without device and address has no row.
+
+    Accounts and identifiers with too few links are peeled off in rounds, each
+    written as a table of the links left.  Most identifiers serve one account and
+    go in the first round.  Groups are searched only on levels where accounts drop out.
+    """
+    spark = transactions.sparkSession
+    root, rounds = scratch_path(spark, "dense-groups"), 0
+    least = lambda links: links.agg(F.min(F.least("account_id_links", "identifier_links"))).first()[0]
+
+    def store(links: DataFrame) -> DataFrame:
+        nonlocal rounds
+        rounds += 1
+        _with_degrees(links).write.parquet(f"{root}/links-{rounds}")
+        return spark.read.parquet(f"{root}/links-{rounds}")
+
+    account_links(transactions).write.parquet(f"{root}/links")
+    core = store(spark.read.parquet(f"{root}/links"))
+    level = least(core)
+    found = spark.createDataFrame([], "account_id long, level int, group_id long, group_accounts long, group_identifiers long")
+    while level is not None:
+        inner, lowest = core, level
+        while lowest is not None and lowest <= level:
+            inner = store(inner.where((F.col("account_id_links") > level) & (F.col("identifier_links") > level)))
+            lowest = least(inner)
+        last = core.select("account_id").distinct().join(inner.select("account_id").distinct(), "account_id", "left_anti")
+        if not last.isEmpty():
+            (_groups(core).join(last, "account_id", "left_semi").withColumn("level", F.lit(level).cast("int"))
+             .select(*found.columns).write.parquet(f"{root}/level-{level}"))
+            found = found.unionByName(spark.read.parquet(f"{root}/level-{level}"))
+        core, level = inner, lowest
+    return found

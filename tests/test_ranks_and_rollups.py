@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import fixtures as fx
 from conftest import data_dir
 from ledgerwatch import entrypoints as E
+from ledgerwatch.operators import trends
 from ledgerwatch.sources.tables import read_table
 
 SAMPLES = ["sf0.01", "odd"]
@@ -68,3 +70,51 @@ def test_re_raised_alerts_collapse_to_the_first(spark, sample):
     want = Counter((a[0].txn_id, a[0].fraud_type, a[0].alert_id, a[0].alert_time, len(a), max(x.risk_score for x in a), any(x.resolved == 1 for x in a))
                    for a in raised.values())
     assert Counter(tuple(r) for r in E.alerts_first_raised(spark, data_dir(sample)).collect()) == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_accounts_return_after_half_a_year(spark, sample):
+    seen = defaultdict(list)
+    for t in _txns(spark, sample):
+        seen[t.account_id].append(t)
+    people, want = Counter(c.customer_id for c in read_table(spark, data_dir(sample), "customers").collect()), Counter()
+    for a in read_table(spark, data_dir(sample), "accounts").collect():
+        before = [t.txn_time for t in seen[a.account_id] if t.txn_time < dt.datetime(2023, 8, 1)]
+        recent = [t.amount for t in seen[a.account_id] if t.txn_time >= dt.datetime(2023, 11, 1)]
+        if before and recent and (dt.date(2024, 2, 1) - max(before).date()).days > 180:
+            want[a.account_id, max(before), (dt.date(2024, 2, 1) - max(before).date()).days, len(recent), sum(recent)] += people[a.customer_id]
+    got = E.dormant_reactivated(spark, data_dir(sample)).select("account_id", "last_txn_date", "dormant_days", "recent_txns", "recent_volume")
+    assert Counter(tuple(r) for r in got.collect()) == +want
+
+
+def test_customers_have_the_score_of_their_riskiest_account(spark):
+    base = data_dir("sf0.01")
+    owner = {a.account_id: a.customer_id for a in read_table(spark, base, "accounts").collect()}
+    scored = defaultdict(list)
+    for r in E.composite_risk_all_accounts(spark, base).collect():
+        scored[owner[r.account_id]].append((r.composite_risk_score, r.risk_category))
+    got = {r.customer_id: (r.scored_accounts, (r.max_risk_score, r.worst_category)) for r in E.customer_risk_rollup(spark, base).collect()}
+    assert got == {c: (len(accounts), max(accounts, key=lambda x: x[0])) for c, accounts in scored.items()}
+
+
+def test_calendar_average_leaves_out_alerts_a_week_ago(spark):
+    days = [1] + [2] * 2 + [8] * 6 + [20] * 3
+    alerts = fx.alerts(spark, [(n, n, "Night", 50, dt.datetime(2024, 1, day, 5), 0, None) for n, day in enumerate(days)])
+    got = trends.alert_moving_average(alerts, calendar=True).select("daily_count", "rolling_7d_avg", "cumulative_alerts").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1), (2, 1.5, 3), (6, 4, 9), (3, 3, 12)]
+
+
+def test_streamed_rule_alerts_are_those_that_the_rules_name(spark):
+    base = data_dir("sf0.01")
+    have = {(a.txn_id, a.fraud_type.rstrip(" ").lower()) for a in read_table(spark, base, "fraud_alerts").collect()}
+    want = set()
+    for t in _txns(spark, "sf0.01"):
+        debit, shop = t.txn_type.rstrip(" ").upper() == "DEBIT", (t.merchant_category or "").rstrip(" ").lower()
+        if debit and t.status.rstrip(" ").upper() == "SUCCESS" and t.amount > 80000:
+            want.add((t.txn_id, "high value transfer"))
+        if debit and 1 <= t.txn_time.hour <= 3 and t.amount > 10000:
+            want.add((t.txn_id, "night-time high value"))
+        if shop in ("crypto exchange", "international", "gaming") and t.amount > 50000:
+            want.add((t.txn_id, "unusual merchant pattern"))
+    got = [(r.txn_id, r.fraud_type.lower()) for r in E.stream_rule_alerts(spark, base).collect()]
+    assert len(got) == len(set(got)) and set(got) == want - have

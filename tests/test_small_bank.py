@@ -57,6 +57,19 @@ EXPECTED = [
     ("account_risk_profile_dedup", "account_id total_transactions total_volume fraud_alert_count", {(10, 3, 90300, 2), (20, 3, 60100, 1), (30, 1, 400, 0)}),
     ("export_alert_summary", "alert_id amount full_name risk_level", {(1, 90000, "Ann", "Critical"), (2, 90000, "Ann", "High"), (3, 60000, "Bob", "Medium")}),
     ("merchant_alert_rate", "merchant_category alerted_txns alert_rate", {("gaming", 1, 1), ("travel", 1, 1), ("dining", 0, 0), ("fuel", 0, 0)}),
+    ("fraud_type_daily_breakdown", "fraud_type total_alerts avg_risk_score max_risk_score flagged_amount",
+     {("High Value Transfer", 1, 90, 90, 90000), ("Night-Time High Value", 1, 70, 70, 90000), ("Unusual Merchant Pattern", 1, 50, 50, 60000)}),
+    ("branch_fraud_summary", "branch_name accounts txn_count total_volume alerted_txns alert_count alert_rate", {("main", 3, 7, 150800, 2, 3, 0.29)}),
+    ("customer_risk_rollup", "customer_id full_name scored_accounts total_volume alert_count", {(1, "Ann", 2, 90700, 2), (2, "Bob", 1, 60100, 1)}),
+    ("transaction_summary_view", "txn_id full_name customer_city account_type fraud_type risk_score",
+     {(1, "Ann", "Pune", "Savings", "High Value Transfer", 90), (1, "Ann", "Pune", "Savings", "Night-Time High Value", 70), (2, "Ann", "Pune", "Savings", None, None),
+      (3, "Ann", "Pune", "Savings", None, None), (4, "Bob", "Delhi", "Current", "Unusual Merchant Pattern", 50), (5, "Bob", "Delhi", "Current", None, None),
+      (6, "Bob", "Delhi", "Current", None, None), (7, "Ann", "Pune", "Savings", None, None)}),
+    ("export_transaction_details", "txn_id txn_year txn_month_name txn_hour day_of_week fraud_type risk_score is_fraud",
+     {(1, 2024, "January", 2, "Wednesday", "High Value Transfer", 90, "Yes"), (1, 2024, "January", 2, "Wednesday", "Night-Time High Value", 70, "Yes"),
+      (2, 2024, "January", 2, "Wednesday", "Normal", 0, "No"), (3, 2024, "January", 2, "Wednesday", "Normal", 0, "No"),
+      (4, 2024, "January", 12, "Thursday", "Unusual Merchant Pattern", 50, "Yes"), (5, 2024, "January", 13, "Thursday", "Normal", 0, "No"),
+      (6, 2024, "January", 13, "Friday", "Normal", 0, "No"), (7, 2023, "December", 9, "Friday", "Normal", 0, "No")}),
     ("account_activity_approx", "account_id txn_count unique_devices unique_cities unique_ips", {(10, 3, 2, 2, 1), (20, 3, 1, 1, 1), (30, 1, 1, 1, 1)}),
 ]
 

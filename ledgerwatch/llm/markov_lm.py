@@ -7,14 +7,15 @@ emits its words by their counts in the training texts:
 
 The class tables are small enough to send to every task, while the word counts,
 which grow with the corpus, stay in a table and reach the texts by a join.
-Baum-Welch expectations are summed over all training texts in each round, and
-the scaled forward recursion gives the exact probability of a whole text.
+Baum-Welch expectations are summed over the training texts by Spark, and the
+scaled forward recursion gives the exact probability of a whole text.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -32,8 +33,9 @@ CLASSES = 8192
 END = b""
 # Most frequent words, whose counts each task holds; all others get theirs by a join.
 FREQUENT = 200_000
-# The first rounds run on at most so many texts, of at most so many tokens each, in the calling process.
-START_TEXTS, START_TOKENS, START_ROUNDS = 1500, 4000, 15
+# The first pass over the texts learns from slices that double in size, the first two 1/32 of the texts each.
+DOUBLINGS = 5
+# Rounds over all texts after that.
 ROUNDS = 2
 BATCH_BYTES = 4_000_000
 
@@ -139,15 +141,18 @@ def _sequences(column: pa.Array, most: int = 1_000_000) -> Iterator[tuple[int, i
 
 
 def train(encoded: DataFrame, usual: np.ndarray) -> Model:
-    """Baum-Welch: a start on few short texts, then rounds over all of ``encoded``."""
+    """Baum-Welch over all of ``encoded``, with the expected counts summed by Spark in every round.
+
+    In the first pass each text is seen once, in slices drawn at random, and the
+    model learns after each slice; early slices are small, as they only need to
+    tell the states apart.  Then come ROUNDS rounds over all texts.
+    """
     model = Model(usual)
-    few = (encoded.where(F.col("n_tokens") <= START_TOKENS).select(F.xxhash64("row").alias("draw"), "classes")
-           .orderBy("draw").limit(START_TEXTS).toArrow()["classes"].combine_chunks())
-    for _ in range(START_ROUNDS if len(few) else 0):
-        parts = [model.expect(c, n) for _, _, c, n in _sequences(few)]
-        model.learn(*map(sum, zip(*parts, strict=True)))
     states = [f"s{s}" for s in range(STATES)]
-    for _ in range(ROUNDS):
+    draw = F.pmod(F.xxhash64("row"), F.lit(1 << DOUBLINGS))
+    ends = [0, *(1 << k for k in range(DOUBLINGS + 1))]
+    slices = [encoded.where((draw >= a) & (draw < b)) for a, b in pairwise(ends)]
+    for texts in [*slices, *[encoded] * ROUNDS]:
         now = encoded.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +164,7 @@ def train(encoded: DataFrame, usual: np.ndarray) -> Model:
             used = np.flatnonzero(total.sum(1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, s]) for s in range(STATES))], ["k", *states])
 
-        rows = (encoded.select("classes").mapInArrow(run, "k long, " + ", ".join(f"{s} double" for s in states))
+        rows = (texts.select("classes").mapInArrow(run, "k long, " + ", ".join(f"{s} double" for s in states))
                 .groupBy("k").agg(*[F.sum(s).alias(s) for s in states]).toArrow())
         total = np.zeros((1 + STATES + CLASSES, STATES))
         total[rows["k"].to_numpy()] = np.stack([rows[s].to_numpy() for s in states], 1)

@@ -1,9 +1,9 @@
 """Mixing documents to target weights of domains that they belong to by degrees.
 
 A naive Bayes classifier, learnt from labelled documents, gives each document
-its share in every domain.  Projected gradient descent then fits a rate per
-document, how often it is to be seen, so that the expected tokens of each
-domain match the targets.  Each step sums the domains' totals over all
+its share in every domain.  Accelerated projected gradient descent then fits a
+rate per document, how often it is to be seen, so that the expected tokens of
+each domain match the targets.  Each step sums the domains' totals over all
 documents; the documents' rates follow from the few numbers of all steps.
 """
 
@@ -20,7 +20,10 @@ from ledgerwatch.session import scratch_path
 BUCKETS = 4096
 # Labelled documents that the classifier learns from, per domain.
 FIT_DOCS = 2000
-STEPS, CLOSE = 40, 0.002
+# Share of its target by which a domain may miss it.
+CLOSE = 0.002
+# Steps in a row that bring the totals less than a thousandth closer, after which fitting ends.
+STALLED = 3
 # Independent words that a text's evidence is worth at most.
 EVIDENCE = 10
 
@@ -61,47 +64,68 @@ def memberships(docs: DataFrame, table: dict[str, list[float]]) -> DataFrame:
     return docs.select("doc_id", own.alias("m")).select("doc_id", "m.n_tokens", odds.alias("shares"))
 
 
-def _rate(moves: list[list[float]], least: float) -> Column:
-    """A document's rate after some steps, each of which moves it against its domains' surplus."""
-    rate = F.lit(1.0 if least <= 1 else float(least))
-    if not moves:
-        return rate
-    steps = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in moves])
+def _rate(steps: list[tuple[float, list[float]]], least: float) -> Column:
+    """A document's rate after some steps: each first goes on in the last direction, then against its domains' surplus."""
+    start = F.lit(max(1.0, float(least)))
+    if not steps:
+        return start
+    taken = F.array(*[F.struct(F.lit(float(lead)).alias("lead"), F.array(*[F.lit(float(v)) for v in move]).alias("move")) for lead, move in steps])
     along = lambda move: F.aggregate(F.zip_with(move, F.col("shares"), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    return F.aggregate(steps, rate, lambda r, move: F.greatest(F.lit(float(least)), r - along(move)))
+    go = lambda s, step: F.struct(
+        F.greatest(F.lit(float(least)), s["rate"] + step["lead"] * (s["rate"] - s["last"]) - along(step["move"])).alias("rate"),
+        s["rate"].alias("last"))
+    return F.aggregate(taken, F.struct(start.alias("rate"), start.alias("last")), go)["rate"]
 
 
-def fit_rates(members: DataFrame, weights: list[float], total: float | None = None, least: float = 0.0) -> tuple[Column, list[float]]:
-    """The rate column for ``members`` whose expected domain totals match ``weights``, and these totals.
+def fit_rates(members: DataFrame, weights: list[float], total: float | None = None,
+              least: float = 0.0) -> tuple[Column, list[float], list[float]]:
+    """Rates for ``members`` whose expected domain totals match ``weights``: the column, the targets and the totals reached.
 
     ``total``: tokens of the whole mixture, by default those there are; ``least``
-    is the lowest rate allowed.  Targets out of reach are met as closely as the
-    rates allow, by least squares.
+    is the lowest rate allowed.  Steps go on until every target is met within
+    CLOSE.  Targets out of reach are met as closely as the rates allow, by least
+    squares: the steps end after STALLED in a row that hardly help.
     """
     k = len(weights)
-    at = lambda i: F.get("shares", F.lit(i))
-    sums = members.agg(F.sum("n_tokens").alias("n"), *[F.sum(F.col("n_tokens") * at(i) * at(j)).alias(f"h{i}_{j}") for i in range(k) for j in range(k)]).first()
-    n = float(sums["n"] or 0)
+    tokens = [F.col("n_tokens") * F.get("shares", F.lit(i)) for i in range(k)]
+    n, *held = (float(x or 0) for x in members.agg(F.sum("n_tokens"), *map(F.sum, tokens)).first())
     if not n:
-        return _rate([], least), [0.0] * k
+        return _rate([], least), [0.0] * k, [0.0] * k
     goal = [w / sum(weights) * (total or n) for w in weights]
     # Squared misses count relative to the domain's size; steps of one then always descend.
-    sizes = [max(sum(sums[f"h{i}_{j}"] for j in range(k)), n * 1e-6) for i in range(k)]
-    moves: list[list[float]] = []
-    while True:
-        rated = members.withColumn("rate", _rate(moves, least))
-        now = rated.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * at(i)).alias(f"t{i}") for i in range(k)]).first()
-        if len(moves) == STEPS or max(abs(a - b) / max(b, n / 1000) for a, b in zip(now, goal, strict=True)) < CLOSE:
-            return _rate(moves, least), list(now)
-        moves.append([(a - b) / size for a, b, size in zip(now, goal, sizes, strict=True)])
+    sizes = [max(h, n * 1e-6) for h in held]
+    missed = lambda now: sum((a - b) ** 2 / size for a, b, size in zip(now, goal, sizes, strict=True))
+    steps: list[tuple[float, list[float]]] = []
+    reached = last = [h * max(1.0, least) for h in held]
+    lead, pace, stalled = 0.0, 1.0, 0
+    # Only documents above the lowest rate can reduce a surplus, so at first they go further, by what the others can't do.
+    bold, free = True, [0.0] * k
+    while stalled < STALLED and max(abs(a - b) / max(b, n / 1000) for a, b in zip(reached, goal, strict=True)) >= CLOSE:
+        ahead = [a + lead * (a - b) for a, b in zip(reached, last, strict=True)]
+        step = lead, [(a - b) / (max(f, n * 1e-6) if bold and f and a > b else size)
+                      for a, b, size, f in zip(ahead, goal, sizes, free, strict=True)]
+        found = members.withColumn("rate", _rate([*steps, step], least)).agg(
+            *[F.sum(F.col("rate") * t) for t in tokens], *[F.sum(F.when(F.col("rate") > least, t).otherwise(0.0)) for t in tokens]).first()
+        now = list(found[:k])
+        stalled = stalled + 1 if missed(now) > 0.999 * missed(reached) else 0
+        if missed(now) > missed(reached):
+            # Went too far: step again from the same rates, without a lead.
+            lead, pace, bold = 0.0, 1.0, False
+            continue
+        steps.append(step)
+        last, reached, free = reached, now, found[k:]
+        faster = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        lead, pace = (pace - 1) / faster, faster
+    return _rate(steps, least), goal, reached
 
 
 def mix(docs: DataFrame, labelled: DataFrame, power: float = 0.7, least: float = 1.0) -> DataFrame:
     """Rates that temper the domains' weights to the given ``power`` of their shares.
 
     ``docs``: doc_id and text; ``labelled``: doc_id and domain of some of them.
-    Returns (doc_id, n_tokens, domains, shares, rate, copies) per row of
-    ``docs``; ``copies`` rounds the rate up or down by the row's own draw.  With
+    Returns (doc_id, n_tokens, domains, shares, rate, copies, targets, reached)
+    per row of ``docs``; ``copies`` rounds the rate up or down by the row's own
+    draw, ``targets`` and ``reached`` are the domains' tokens in the whole mixture.  With
     ``least`` at 1 the mixture grows until no document needs to go.  Without
     labelled rows every rate is 1.
     """
@@ -119,8 +143,9 @@ def mix(docs: DataFrame, labelled: DataFrame, power: float = 0.7, least: float =
     have = members.agg(*[F.coalesce(F.sum(F.col("n_tokens") * F.get("shares", F.lit(i))), F.lit(0.0)).alias(f"s{i}") for i in range(len(table))]).first()
     weights = [max(h, 1e-9) ** power for h in have]
     total = max(h * sum(weights) / w for h, w in zip(have, weights, strict=True)) if least >= 1 else None
-    rate, _ = fit_rates(members, weights, total, least)
+    rate, targets, reached = fit_rates(members, weights, total, least)
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) + 0.5) / (1 << 30)
     return members.withColumn("rate", rate).select(
         "doc_id", "n_tokens", F.array(*[F.lit(d) for d in table]).alias("domains"), "shares", "rate",
-        F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+        F.floor(F.col("rate") + draw).cast("int").alias("copies"),
+        _numbers(targets).alias("targets"), _numbers(reached).alias("reached"))

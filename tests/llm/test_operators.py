@@ -245,6 +245,54 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert isclose(model.score(classes, np.array([4]))[0], log10(paths), rel_tol=1e-9)
 
 
+def test_expected_counts_equal_the_sum_over_all_paths():
+    from itertools import product
+
+    model = markov_lm.Model(np.arange(1.0, 6.0))
+    classes = np.array([3, 1, 3], np.int64)
+    first, steps, emitted = np.zeros(markov_lm.STATES), np.zeros_like(model.step), np.zeros_like(model.emit)
+    whole = 10 ** model.score(classes, np.array([3]))[0]
+    for p in product(range(markov_lm.STATES), repeat=3):
+        share = model.start[p[0]] * model.step[p[0], p[1]] * model.step[p[1], p[2]] * np.prod(model.emit[classes, p]) / whole
+        first[p[0]] += share
+        np.add.at(steps, (p[:2], p[1:]), share)
+        np.add.at(emitted, (classes, p), share)
+    for got, want in zip(model.expect(classes, np.array([3])), (first, steps, emitted), strict=True):
+        assert np.allclose(got, want)
+
+
+def test_training_sums_its_counts_over_every_text(spark):
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(1, 60, draw.integers(1, 40)).astype(np.uint16) for _ in range(300)]
+    usual = np.bincount(np.concatenate(texts), minlength=markov_lm.CLASSES) + 1.0
+    table = spark.createDataFrame([(k, bytearray(t.tobytes())) for k, t in enumerate(texts)], "row long, classes binary").repartition(5)
+    slot = {r.row: r.slot for r in table.selectExpr("row", "pmod(xxhash64(row), 32) as slot").collect()}
+    want = markov_lm.Model(usual)
+    for a, b in [(0, 1), (1, 2), (2, 4), (4, 8), (8, 16), (16, 32), (0, 32), (0, 32)]:
+        some = [t for k, t in enumerate(texts) if a <= slot[k] < b]
+        want.learn(*want.expect(np.concatenate(some), np.array([len(t) for t in some])))
+    got = markov_lm.train(table, usual)
+    assert np.allclose(got.emit, want.emit) and np.allclose(got.step, want.step) and np.allclose(got.start, want.start)
+
+
+@pytest.mark.parametrize("weights,least", [([1.0, 1.0, 1.0], 0.0), ([5.0, 1.0, 2.0], 1.0), ([1.0, 0.0, 3.0], 0.5)])
+def test_rates_are_as_close_as_plain_descent_gets(spark, weights, least):
+    draw = np.random.default_rng(5)
+    shares, n = draw.dirichlet([0.2, 0.3, 0.1], 200), draw.integers(1, 50, 200)
+    members = spark.createDataFrame([(int(k), s.tolist()) for k, s in zip(n, shares, strict=True)], "n_tokens long, shares array<double>")
+    sizes = n @ shares
+    goal = np.array(weights) / sum(weights) * n.sum()
+    rates = np.ones(200)
+    for _ in range(20_000):
+        rates = np.maximum(least, rates - shares @ (((rates * n) @ shares - goal) / sizes))
+    miss = lambda totals: np.sqrt((((np.array(totals) - goal) ** 2) / sizes).sum() / n.sum())
+    rate, targets, reached = mixing.fit_rates(members, weights, least=least)
+    assert np.allclose(targets, goal) and miss(reached) < miss((rates * n) @ shares) + 0.01
+    rows = members.withColumn("rate", rate).collect()
+    assert min(r.rate for r in rows) >= least
+    assert np.allclose(sum(r.rate * r.n_tokens * np.array(r.shares) for r in rows), reached)
+
+
 def test_mixture_meets_its_targets(spark, odd, empty):
     kinds = [prose(k, 80).split() for k in (1, 2)]
     docs = spark.createDataFrame([(k, prose(k, 50, kinds[k % 5 == 0])) for k in range(500)], "doc_id long, text string")
@@ -255,5 +303,6 @@ def test_mixture_meets_its_targets(spark, odd, empty):
         assert r.rate >= 1 and r.copies in (int(r.rate), int(r.rate) + 1)
         tokens[r.doc_id % 5 == 0] += r.rate * r.n_tokens
     assert isclose(tokens[True], tokens[False], rel_tol=0.02)
+    assert all(isclose(a, b, rel_tol=mixing.CLOSE) for a, b in zip(got[0].reached, got[0].targets, strict=True))
     assert all(r.rate == 1 for r in mixing.mix(odd, labelled.limit(0)).collect())
     assert mixing.mix(empty, labelled).count() == 0

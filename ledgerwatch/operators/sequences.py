@@ -46,29 +46,34 @@ def rapid_burst(transactions: DataFrame, accounts: DataFrame, customers: DataFra
             .orderBy(F.desc("transactions_in_window"), "txn_time", "txn_id"))
 
 
-def city_hops(transactions: DataFrame, max_minutes: int = 120, bucket_seconds: int = 21600,
-              extra: tuple[str, ...] = ()) -> DataFrame:
-    """Consecutive transactions of an account in different cities less than ``max_minutes`` apart.
+def city_steps(transactions: DataFrame, max_minutes: int = 120, bucket_seconds: int = 21600,
+               extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every transaction with its account's previous one; ``hit`` marks city changes in under ``max_minutes``.
 
     The predecessor is the previous row by (txn_time, txn_id).  Rows in the
     last ``max_minutes`` of each bucket are copied into the next one's partition:
     a predecessor outside that halo is at least ``max_minutes`` earlier and
-    could never qualify, so the in-partition lag is exact for every output row.
+    could never qualify, so ``hit`` is exact for every row.  The fields of an
+    earlier predecessor may be null.
     """
     cols = ["txn_id", "account_id", "txn_time", "location_city", *extra]
     rows = B.bucketed(transactions.select(*cols), "txn_time", bucket_seconds)
     rows = B.cluster(B.with_halo(rows, bucket_seconds, max_minutes * 60, forward=False),
                      "account_id")
     w = B.bucket_window("account_id", "txn_time", "txn_id")
-    hops = (rows.withColumn("city_from", F.lag("location_city").over(w))
-            .withColumn("time_from", F.lag("txn_time").over(w))
-            .where(F.col(B.PRIMARY) & F.col("time_from").isNotNull())
+    hit = (canon("city_from") != canon("location_city")) & (F.col("minutes_apart") < max_minutes)
+    return (rows.withColumn("city_from", F.lag("location_city").over(w))
+            .withColumn("time_from", F.lag("txn_time").over(w)).where(B.PRIMARY)
             .withColumn("minutes_apart", minutes_between("time_from", "txn_time"))
-            .where(F.col("city_from").isNotNull() & F.col("location_city").isNotNull()
-                   & (canon("city_from") != canon("location_city"))
-                   & (F.col("minutes_apart") < max_minutes)))
-    return hops.withColumnRenamed("location_city", "city_to").withColumnRenamed(
-        "txn_time", "time_to").drop(B.PRIMARY, B.BUCKET, B.SECS)
+            .withColumn("hit", F.coalesce(hit, F.lit(False)))
+            .withColumnsRenamed({"location_city": "city_to", "txn_time": "time_to"})
+            .drop(B.PRIMARY, B.BUCKET, B.SECS))
+
+
+def city_hops(transactions: DataFrame, max_minutes: int = 120, bucket_seconds: int = 21600,
+              extra: tuple[str, ...] = ()) -> DataFrame:
+    """Consecutive transactions of an account in different cities less than ``max_minutes`` apart."""
+    return city_steps(transactions, max_minutes, bucket_seconds, extra).where("hit").drop("hit")
 
 
 def geo_velocity(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,

@@ -16,13 +16,15 @@ again and may be removed by the storage retention policy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwatch.session import exists, list_dir
+from ledgerwatch.session import STATE_STORE_CONF, exists, list_dir
 
 EPOCH = "epoch"
 SNAPSHOT = "_snapshot"
@@ -39,10 +41,18 @@ def stream_source_path(base: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files under ``path`` in file order with a declared schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path`` in file order with a declared schema.
+
+    A micro-batch takes every file that arrived since the last one, so a
+    backlog costs one pass over its rows however many files it has.
+    ``files_per_trigger`` splits it into smaller batches, each with the fixed
+    cost of a batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def write_epoch(df: DataFrame, log: str, epoch_id: int) -> None:
@@ -137,9 +147,26 @@ def compact_log(spark: SparkSession, log: str, schema: T.StructType,
     return upto
 
 
-def run_to_end(writer, checkpoint: str) -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's settings are put back after."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop (restartable from ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with state_on_disk(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -148,4 +175,4 @@ def run_to_end(writer, checkpoint: str) -> None:
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    mode: str = "append") -> None:
     """Run ``fn(batch, epoch_id)`` on every micro-batch until the input is exhausted."""
-    run_to_end(stream.writeStream.outputMode(mode).foreachBatch(fn), checkpoint)
+    run_to_end(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(fn), checkpoint)

@@ -29,7 +29,8 @@ def bank(spark, tmp_path_factory):
     return f"{base}/split"
 
 
-@pytest.mark.parametrize("job", ["stream_geo_velocity", "stream_rapid_burst", "stream_rule_alerts"])
+@pytest.mark.parametrize("job", ["stream_geo_velocity", "stream_rapid_burst", "stream_rule_alerts",
+                                 "stream_account_balance"])
 def test_backlog_is_one_batch_with_state_on_disk(spark, bank, tmp_path, job):
     """Also in a session that would keep stream state on the heap; its setting stays as it was."""
     before = spark.conf.get(PROVIDER)

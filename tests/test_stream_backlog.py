@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
 from ledgerwatch import entrypoints as E
+from ledgerwatch import schema as S
 from small_bank import write_bank
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -26,12 +28,19 @@ def bank(spark, tmp_path_factory):
         spark.createDataFrame(table[:1], schema).coalesce(1).write.mode("append").parquet(f"{base}/split/{name}.parquet")
     for name in ("customers", "accounts"):
         spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{base}/split/{name}.parquet")
+    # A landed file of one account, made up for the test, in two parts.
+    header, line = ",".join(S.ACCOUNTS.fieldNames()), "40,3,Savings,Main,5.00,Active,2020-02-01 00:00:00"
+    for no, text in enumerate((header, line), 1):
+        row = ("accounts_1.csv", no, text, dt.datetime(2024, 1, 1))
+        values = dict(zip(("file_name", "line_no", "line", "received_at"), row))
+        (spark.createDataFrame([tuple(values[c] for c in S.SCHEMAS["feed_lines"].fieldNames())], S.SCHEMAS["feed_lines"])
+         .coalesce(1).write.mode("append").parquet(f"{base}/split/feed_lines.parquet"))
     return f"{base}/split"
 
 
 @pytest.mark.parametrize("job", ["stream_geo_velocity", "stream_rapid_burst", "stream_rule_alerts",
                                  "stream_account_balance", "risk_profile_upsert",
-                                 "stream_composite_risk", "stream_repeated_failed"])
+                                 "stream_composite_risk", "stream_repeated_failed", "stream_landing_feed"])
 def test_backlog_is_one_batch_with_state_on_disk(spark, bank, tmp_path, job):
     """Also in a session that would keep stream state on the heap; its setting stays as it was."""
     before = spark.conf.get(PROVIDER)

@@ -41,7 +41,7 @@ def bank(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", ["stream_geo_velocity", "stream_rapid_burst", "stream_rule_alerts",
                                  "stream_account_balance", "risk_profile_upsert",
                                  "stream_composite_risk", "stream_repeated_failed", "stream_landing_feed",
-                                 "stream_daily_alert_counts"])
+                                 "stream_daily_alert_counts", "stream_alert_summary"])
 def test_backlog_is_one_batch_with_state_on_disk(spark, bank, tmp_path, job):
     """Also in a session that would keep stream state on the heap; its setting stays as it was."""
     before = spark.conf.get(PROVIDER)

@@ -20,6 +20,9 @@ from ledgerwatch.operators.common import alerted_txns, ladder, owners, txns
 SUMMARY_VIEW = "vw_transaction_summary"
 PROFILE_VIEW = "vw_account_risk_profile"
 
+# The transaction details repeat owner fields on every row: as plain text they are several times the bank's tables.
+BI_COMPRESSION = "gzip"
+
 
 def _summary_rows(transactions, accounts, customers, fraud_alerts) -> DataFrame:
     t = txns(transactions, ["account_id", "amount", "txn_type", "txn_time", "location_city",
@@ -134,12 +137,13 @@ def account_risk_profile_view(accounts, customers, transactions, fraud_alerts,
     return out
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     """Write a BI hand-off folder: CSV part files with a header, one per task.
 
-    Quotes within a field are doubled, as common CSV readers expect.
+    Quotes within a field are doubled, as common CSV readers expect.  With
+    ``compression`` "gzip" the files end in ``.csv.gz``.
     """
-    (df.write.mode(mode).option("header", True).option("escape", '"')
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("compression", compression)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
      .csv(path))

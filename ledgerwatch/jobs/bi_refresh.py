@@ -68,7 +68,7 @@ def bi_refresh(spark: SparkSession, bank: Bank, feed_lines: DataFrame, root: str
         # Counted from the written files: an observed metric would avoid the
         # read, but it leaves the session unable to serialize fitted ML models.
         path = f"{run_dir}/exports/{name}"
-        views.write_csv(df, path)
+        views.write_csv(df, path, compression=views.BI_COMPRESSION)
         counts.append((f"export_{name}", spark.read.option("header", True).csv(path).count()))
     write_marker(spark, f"{root}/CURRENT", f"{run_dir}/exports\n{dt.datetime.now().isoformat()}")
     report = loader.report()

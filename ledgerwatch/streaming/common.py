@@ -12,6 +12,10 @@ row per key for keyed logs, the plain rows for append-only logs.  Readers
 then take the snapshot plus the epochs after it, so a read scans the tail,
 not the whole history.  Epoch folders covered by a snapshot are never read
 again and may be removed by the storage retention policy.
+
+What a stream has to remember, such as the ids it has handled, is kept in such
+logs too.  :func:`keep_new` compares a batch with them by a join, so a backlog
+costs about as much as a batch job over the same rows.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -107,6 +111,65 @@ def read_log(spark: SparkSession, log: str, schema: T.StructType,
     return out
 
 
+def earlier_rows(spark: SparkSession, log: str, schema: T.StructType, epoch_id: int) -> DataFrame | None:
+    """Rows that epochs before ``epoch_id`` left in ``log``, with their epoch; None when there were none."""
+    names = list_dir(spark, log)
+    if SNAPSHOT not in names and not any(e < epoch_id for e in _numbered(names, EPOCH)):
+        return None
+    return read_log(spark, log, schema).where(F.col(EPOCH) < epoch_id)
+
+
+def matching(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``rows`` with (``left_semi``) or without (``left_anti``) equal ``keys`` in ``other``; nulls are equal."""
+    other = other.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    return rows.join(other, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys], how)
+
+
+def keep_new(spark: SparkSession, batch: DataFrame, log: str, epoch_id: int, keys: list[str]) -> DataFrame:
+    """Log a micro-batch's rows whose ``keys`` no earlier epoch has, one per key, and read them back.
+
+    A first batch has nothing to be compared with.  Later ones read the log only
+    where the first key lies in their own range, so ids that grow with time
+    leave most of its files unread.
+    """
+    rows = batch.dropDuplicates(keys)
+    earlier = earlier_rows(spark, log, T.StructType([batch.schema[k] for k in keys]), epoch_id)
+    if earlier is not None:
+        low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+        near = F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull()
+        rows = matching(rows, earlier.where(near), keys, "left_anti")
+    write_epoch(rows, log, epoch_id)
+    return spark.read.schema(batch.schema).parquet(f"{log}/{EPOCH}={epoch_id}")
+
+
+def is_written(spark: SparkSession, log: str, epoch_id: int) -> bool:
+    """Whether the epoch's rows are in ``log`` in full, in its own folder or in a snapshot."""
+    upto = snapshot_epoch(spark, log)
+    return (upto is not None and upto >= epoch_id) or exists(spark, f"{log}/{EPOCH}={epoch_id}/_SUCCESS")
+
+
+def add_to_totals(spark: SparkSession, changes: DataFrame, log: str, schema: T.StructType, epoch_id: int,
+                  keys: list[str], totals: list[Column]) -> None:
+    """Log the new totals of the keys in ``changes``: their latest ones in ``log`` and the changes, put together by ``totals``.
+
+    A replayed epoch whose totals are in the log already adds nothing.
+    """
+    if is_written(spark, log, epoch_id):
+        return
+    earlier = earlier_rows(spark, log, schema, epoch_id)
+    if earlier is not None:
+        changes = changes.unionByName(latest_per_key(matching(earlier, changes, keys, "left_semi"), keys))
+    write_epoch(changes.groupBy(*keys).agg(*totals), log, epoch_id)
+
+
+def current_rows(spark: SparkSession, log: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest row per key of a log whose epochs hold each key once; a single epoch is taken as it is."""
+    rows, names = read_log(spark, log, schema), list_dir(spark, log)
+    if SNAPSHOT not in names and len(_numbered(names, EPOCH)) <= 1:
+        return rows.drop(EPOCH)
+    return latest_per_key(rows, keys)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], keep_epoch: bool = False) -> DataFrame:
     """The row of the latest epoch for each key (one partial aggregate, no window)."""
     values = [c for c in df.columns if c not in keys and (keep_epoch or c != EPOCH)]

@@ -55,3 +55,10 @@ def test_backlog_is_one_batch_with_state_on_disk(spark, bank, tmp_path, job):
     assert [n for n in os.listdir(offsets) if n.isdigit()] == ["0"]
     used = json.loads((offsets / "0").read_text().splitlines()[1])["conf"]
     assert used[PROVIDER].endswith("RocksDBStateStoreProvider")
+
+
+@pytest.mark.parametrize("job", ["stream_rapid_burst"])
+def test_handled_rows_are_logged_not_held_as_state(spark, bank, tmp_path, job):
+    """A lookup in the state store for every row would make a large backlog many times slower."""
+    getattr(E, job)(spark, bank, str(tmp_path)).collect()
+    assert not (tmp_path / "checkpoint" / "state").exists()

@@ -12,7 +12,8 @@ from ledgerwatch import schema as S
 from ledgerwatch.functions.text import text_eq
 from ledgerwatch.operators import rules as R
 from ledgerwatch.operators.views import export_alert_summary
-from ledgerwatch.streaming.common import compact_log, for_each_batch, read_log, write_epoch
+from ledgerwatch.streaming.common import (compact_log, earlier_rows, for_each_batch, keep_new, matching, read_log,
+                                          write_epoch)
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("fraud_type", T.StringType()),
@@ -20,6 +21,10 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
+# What later batches need of the rows handled before.
+SEEN_SCHEMA = T.StructType([T.StructField("txn_id", T.LongType())])
+FAILURE_SCHEMA = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("account_id", T.LongType())])
+
 ROW_RULES = [R.HIGH_VALUE, R.NIGHT, R.UNUSUAL_MERCHANT]
 
 
@@ -27,17 +32,18 @@ def rule_alerts_stream(spark: SparkSession, stream: DataFrame, fraud_alerts: Dat
                        root: str, as_of=S.DEFAULT_AS_OF) -> None:
     """Raise High Value, Night-Time and Unusual Merchant alerts as transactions arrive.
 
-    Rule hits are deduplicated by txn_id in the state store, so a replayed
-    row, however late, raises nothing twice; existing alerts are excluded by
-    an anti-join with the static alert table in every micro-batch.
+    Transactions that hit a rule are logged once, so a replayed row, however
+    late, raises nothing twice; existing alerts are excluded by an anti-join with
+    the static alert table in every micro-batch.
     """
     hits = (R._high_value_hit() | R._night_hit() | R._merchant_hit())
     cand = (stream.select("txn_id", "account_id", "amount", "txn_type", "txn_time",
                           "merchant_category", "status")
-            .where(hits).dropDuplicates(["txn_id"]))
+            .where(hits))
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        alerts = R.all_rule_candidates(batch, fraud_alerts, as_of, rules=ROW_RULES)
+        new = keep_new(spark, batch, f"{root}/seen", epoch_id, ["txn_id"])
+        alerts = R.all_rule_candidates(new, fraud_alerts, as_of, rules=ROW_RULES)
         write_epoch(alerts, f"{root}/alerts", epoch_id)
 
     for_each_batch(cand, emit, f"{root}/checkpoint")
@@ -49,7 +55,9 @@ def streamed_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_alerts(spark: SparkSession, root: str) -> int | None:
-    """Merge the epoch files of an alert stream's output into one snapshot."""
+    """Merge the epoch files of an alert stream's output, and of the rows it has handled, into snapshots."""
+    compact_log(spark, f"{root}/seen", SEEN_SCHEMA)
+    compact_log(spark, f"{root}/failures", FAILURE_SCHEMA)
     return compact_log(spark, f"{root}/alerts", ALERT_SCHEMA)
 
 

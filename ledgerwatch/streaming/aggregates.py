@@ -1,13 +1,14 @@
 """Streams whose state is a keyed aggregate: balances, alert counts, risk components.
 
-Spark keeps the aggregates in the checkpointed state store; in update mode
-each micro-batch emits only the keys it changed, and those rows are appended
-to an epoch log whose latest row per key is the current value.
+Each micro-batch appends the new values of the keys it changed to an epoch log,
+whose latest row per key is the current value.  Alert counts have few keys, which
+Spark keeps in its state store.  Balances and risk components count every
+transaction once, so these streams also log the transactions they have counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +16,7 @@ from ledgerwatch import schema as S
 from ledgerwatch.functions.text import canon, canonical_enum, text_eq, text_in
 from ledgerwatch.operators.common import owners
 from ledgerwatch.operators.risk import RISKY_MERCHANTS, score_accounts
-from ledgerwatch.streaming.common import (compact_log, for_each_batch, latest_per_key, read_log,
+from ledgerwatch.streaming.common import (add_to_totals, compact_log, current_rows, for_each_batch, keep_new,
                                           write_epoch)
 
 BALANCE_SCHEMA = T.StructType([
@@ -29,22 +30,23 @@ def account_balance_stream(spark: SparkSession, stream: DataFrame, root: str) ->
     """Keep txn_count, net_flow and the latest (txn_time, txn_id) per account current."""
     signed = (F.when(text_eq("txn_type", "CREDIT"), F.col("amount"))
               .when(text_eq("txn_type", "DEBIT"), -F.col("amount")))
-    agg = (stream.select("txn_id", "account_id", "amount", "txn_type", "txn_time")
-           .dropDuplicates(["txn_id"])
-           .groupBy("account_id")
-           .agg(F.count(F.lit(1)).alias("txn_count"),
-                F.sum(signed).cast("decimal(25,2)").alias("net_flow"),
-                F.max(F.struct("txn_time", "txn_id")).alias("_last"))
-           .select("account_id", "txn_count", "net_flow",
-                   F.col("_last.txn_time").alias("last_txn_time"),
-                   F.col("_last.txn_id").alias("last_txn_id")))
-    for_each_batch(agg, lambda df, eid: write_epoch(df, f"{root}/log", eid),
-                   f"{root}/checkpoint", mode="update")
+    last = F.max(F.struct("last_txn_time", "last_txn_id"))
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        new = keep_new(spark, batch, f"{root}/seen", epoch_id, ["txn_id"])
+        changes = new.select("account_id", F.lit(1).cast("bigint").alias("txn_count"),
+                             F.col("signed").cast("decimal(25,2)").alias("net_flow"),
+                             F.col("txn_time").alias("last_txn_time"), F.col("txn_id").alias("last_txn_id"))
+        add_to_totals(spark, changes, f"{root}/log", BALANCE_SCHEMA, epoch_id, ["account_id"], [
+            F.sum("txn_count").alias("txn_count"), F.sum("net_flow").cast("decimal(25,2)").alias("net_flow"),
+            last["last_txn_time"].alias("last_txn_time"), last["last_txn_id"].alias("last_txn_id")])
+
+    for_each_batch(stream.select("txn_id", "account_id", "txn_time", signed.alias("signed")), add, f"{root}/checkpoint")
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current balance row per account."""
-    return latest_per_key(read_log(spark, f"{root}/log", BALANCE_SCHEMA), ["account_id"])
+    return current_rows(spark, f"{root}/log", BALANCE_SCHEMA, ["account_id"])
 
 
 DAILY_SCHEMA = T.StructType([
@@ -71,7 +73,7 @@ def daily_alert_counts_stream(spark: SparkSession, stream: DataFrame, root: str)
 
 def daily_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per (alert_date, fraud_type)."""
-    cur = latest_per_key(read_log(spark, f"{root}/log", DAILY_SCHEMA), ["alert_date", "fraud_type"])
+    cur = current_rows(spark, f"{root}/log", DAILY_SCHEMA, ["alert_date", "fraud_type"])
     return cur.select("alert_date", "fraud_type", "alerts",
                       (F.col("risk_sum") / F.col("alerts")).cast("double").alias("avg_risk_score"),
                       "max_risk_score")
@@ -123,7 +125,7 @@ def composite_risk_stream(spark: SparkSession, stream: DataFrame, root: str) ->
 def composite_scores(spark: SparkSession, root: str, accounts: DataFrame,
                      customers: DataFrame) -> DataFrame:
     """Current composite risk per owned account, readable while the stream runs."""
-    comp = latest_per_key(read_log(spark, f"{root}/log", COMPONENT_SCHEMA), ["account_id"])
+    comp = current_rows(spark, f"{root}/log", COMPONENT_SCHEMA, ["account_id"])
     comp = comp.where(F.col("total_txns") > 0)
     dims = owners(accounts, customers, ["account_type", "branch_name", "status"], ["full_name"])
     return (score_accounts(comp).join(dims, "account_id", "inner")
@@ -132,6 +134,11 @@ def composite_scores(spark: SparkSession, root: str, accounts: DataFrame,
                     "failed_count", "composite_risk_score", "risk_category"))
 
 
+# What later batches need of the counted transactions and pairs.
+COUNTED = {"seen": T.StructType([T.StructField("txn_id", T.LongType())]),
+           "pairs": T.StructType([T.StructField("account_id", T.LongType()), T.StructField("kind", T.StringType()),
+                                  T.StructField("value", T.StringType())])}
+
 # Key columns of each keyed log, for compaction.
 LOG_KEYS = {
     "balances": (BALANCE_SCHEMA, ["account_id"]),
@@ -141,8 +148,10 @@ LOG_KEYS = {
 
 
 def compact_aggregate_log(spark: SparkSession, root: str, kind: str) -> int | None:
-    """Fold the log of the ``kind`` stream under ``root`` (a LOG_KEYS name) into a snapshot."""
+    """Fold the logs of the ``kind`` stream under ``root`` (a LOG_KEYS name) into snapshots."""
     schema, keys = LOG_KEYS[kind]
+    for name, counted in COUNTED.items():
+        compact_log(spark, f"{root}/{name}", counted)
     return compact_log(spark, f"{root}/log", schema, keys=keys)
 
 

@@ -12,7 +12,11 @@ table holds one row per account at every commit.
 An alert that arrives before its transaction touches no account yet; when
 the transaction arrives, the recompute reads the stored alert and counts it.
 The transaction store is laid out by account bucket so the recompute reads
-only the buckets of touched accounts.
+only the buckets of touched accounts.  A first batch, such as a backlog, touches
+all accounts that the stores know, so it reads them without looking for these.
+
+Rows may arrive again.  The profile counts a transaction once however often the
+store has it; an alert is stored once.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from pyspark.sql import types as T
 from ledgerwatch import schema as S
 from ledgerwatch.operators.views import account_risk_profile_view
 from ledgerwatch.session import exists
-from ledgerwatch.streaming.common import (EPOCH, compact_log, for_each_batch, latest_per_key,
-                                          read_log, snapshot_epoch, write_epoch)
+from ledgerwatch.streaming.common import (EPOCH, compact_log, earlier_rows, for_each_batch, keep_new,
+                                          latest_per_key, read_log, snapshot_epoch, write_epoch)
 
 BUCKETS = 64
 BUCKET_SPREAD = 8
@@ -44,7 +48,7 @@ def unified_rows(txn_stream: DataFrame, alert_stream: DataFrame) -> DataFrame:
                             *[F.lit(None).cast(S.TRANSACTIONS[c].dataType).alias(f"t_{c}")
                               for c in TXN_COLS],
                             *[F.col(c).alias(f"a_{c}") for c in ALERT_COLS])
-    return t.unionByName(a).dropDuplicates(["kind", "key"])
+    return t.unionByName(a)
 
 
 class ProfileTable:
@@ -84,14 +88,15 @@ class ProfileTable:
          .repartition("bucket", F.pmod(F.xxhash64("txn_id"), F.lit(BUCKET_SPREAD)))
          .write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/txn_store/{EPOCH}={epoch_id}"))
-        write_epoch(new_a, f"{self.root}/alert_store", epoch_id)
-        # The written epoch stands in for the batch from here on, so the
-        # streaming plan (sources and union) runs once.
+        new_a = keep_new(self.spark, new_a, f"{self.root}/alert_store", epoch_id, ["alert_id"])
+        # The written epoch stands in for the batch from here on.
         store_t = self.transactions()
+        if earlier_rows(self.spark, f"{self.root}/alert_store", S.FRAUD_ALERTS, epoch_id) is None:
+            write_epoch(account_risk_profile_view(self.accounts, self.customers, store_t, self.alerts(), publish=False),
+                        f"{self.root}/profile", epoch_id)
+            return
         new_t = self._store("txn_store", S.TRANSACTIONS, "bucket").where(F.col(EPOCH) == epoch_id) \
             .select(*TXN_COLS)
-        new_a = self._store("alert_store", S.FRAUD_ALERTS).where(F.col(EPOCH) == epoch_id) \
-            .select(*ALERT_COLS)
         touched = (new_t.select("account_id")
                    .unionByName(store_t.join(new_a.select("txn_id"), "txn_id", "left_semi")
                                 .select("account_id"))

@@ -91,35 +91,35 @@ COMPONENT_SCHEMA = T.StructType([
 def composite_risk_stream(spark: SparkSession, stream: DataFrame, root: str) -> None:
     """Keep every account's composite-risk components current.
 
-    Each transaction becomes up to three keyed records - the transaction, its
-    (account, city) pair and its (account, device) pair - deduplicated by one
-    stateful dropDuplicates, so the checkpoint holds each account's distinct
-    cities and devices.  The per-account sums over the surviving records are
-    exactly the batch components.
+    Two logs hold what was counted: each transaction once, and each
+    (account, city) and (account, device) pair once.  What a batch adds to them
+    is added to the totals of its accounts, which are exactly the batch components.
     """
-    t = stream.select("txn_id", "account_id", "amount", "txn_time", "status", "merchant_category",
-                      "location_city", "device_id")
-    records = F.array(
-        F.struct(F.lit("t").alias("kind"), F.col("txn_id").cast("string").alias("k")),
-        F.struct(F.lit("c").alias("kind"), canon("location_city").alias("k")),
-        F.struct(F.lit("d").alias("kind"), canon("device_id").alias("k")))
-    exploded = (t.select("*", F.explode(records).alias("r"))
-                .where(F.col("r.k").isNotNull())
-                .select("*", F.col("r.kind").alias("kind"), F.col("r.k").alias("k")).drop("r")
-                .dropDuplicates(["kind", "account_id", "k"]))
-    is_t = F.col("kind") == "t"
-    agg = (exploded.groupBy("account_id")
-           .agg(F.count(F.when(is_t, 1)).alias("total_txns"),
-                F.sum(F.when(is_t, F.col("amount"))).cast("decimal(25,2)").alias("total_volume"),
-                F.count(F.when(is_t & text_eq("status", "FAILED"), 1)).alias("failed_count"),
-                F.count(F.when(is_t & (F.col("amount") > 50000), 1)).alias("high_value_n"),
-                F.count(F.when(is_t & F.hour("txn_time").between(1, 3), 1)).alias("night_n"),
-                F.count(F.when(is_t & text_in("merchant_category", RISKY_MERCHANTS), 1))
-                .alias("merchant_n"),
-                F.count(F.when(F.col("kind") == "c", 1)).alias("city_n"),
-                F.count(F.when(F.col("kind") == "d", 1)).alias("device_n")))
-    for_each_batch(agg, lambda df, eid: write_epoch(df, f"{root}/log", eid),
-                   f"{root}/checkpoint", mode="update")
+    rows = stream.select(
+        "txn_id", "account_id", "amount", text_eq("status", "FAILED").alias("failed"),
+        (F.col("amount") > 50000).alias("high_value"), F.hour("txn_time").between(1, 3).alias("night"),
+        text_in("merchant_category", RISKY_MERCHANTS).alias("merchant"),
+        canon("location_city").alias("city"), canon("device_id").alias("device"))
+    used = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in ("city", "device")])
+    counts = [f.name for f in COMPONENT_SCHEMA if f.name not in ("account_id", "total_volume")]
+
+    def parts(new: DataFrame, volume: Column, **flags: Column) -> DataFrame:
+        """One row per account; components without a flag are 0."""
+        return new.groupBy("account_id").agg(
+            F.sum(volume).cast("decimal(25,2)").alias("total_volume"),
+            *[F.count_if(flags.get(c, F.lit(False))).alias(c) for c in counts])
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        new = keep_new(spark, batch.drop("city", "device"), f"{root}/seen", epoch_id, ["txn_id"])
+        pairs = keep_new(spark, batch.select("account_id", F.inline(used)).where("value is not null"),
+                         f"{root}/pairs", epoch_id, ["account_id", "kind", "value"])
+        changes = parts(new, F.col("amount"), total_txns=F.lit(True), failed_count=F.col("failed"),
+                        high_value_n=F.col("high_value"), night_n=F.col("night"), merchant_n=F.col("merchant")).unionByName(
+            parts(pairs, F.lit(None).cast("decimal(25,2)"), city_n=F.col("kind") == "city", device_n=F.col("kind") == "device"))
+        add_to_totals(spark, changes, f"{root}/log", COMPONENT_SCHEMA, epoch_id, ["account_id"], [
+            F.sum("total_volume").cast("decimal(25,2)").alias("total_volume"), *[F.sum(c).alias(c) for c in counts]])
+
+    for_each_batch(rows, add, f"{root}/checkpoint")
 
 
 def composite_scores(spark: SparkSession, root: str, accounts: DataFrame,

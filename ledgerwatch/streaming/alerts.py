@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerwatch import schema as S
 from ledgerwatch.functions.text import text_eq
@@ -61,51 +59,28 @@ def compact_alerts(spark: SparkSession, root: str) -> int | None:
     return compact_log(spark, f"{root}/alerts", ALERT_SCHEMA)
 
 
-_FAILED_OUT = T.StructType([T.StructField("account_id", T.LongType()),
-                            T.StructField("txn_id", T.LongType())])
-_FAILED_STATE = T.StructType([T.StructField("failed", T.LongType()),
-                              T.StructField("pending", T.ArrayType(T.LongType()))])
-
-
-def _release_failures(min_failed: int):
-    def release(key, batches, state):
-        failed, pending = (state.get if state.exists else (0, []))
-        pending = list(pending or [])
-        for pdf in batches:
-            ids = [int(x) for x in pdf["txn_id"]]
-            failed += len(ids)
-            if failed >= min_failed:
-                out = pending + ids
-                pending = []
-                if out:
-                    yield pd.DataFrame({"account_id": [key[0]] * len(out), "txn_id": out})
-            else:
-                pending.extend(ids)
-        state.update((failed, pending))
-    return release
-
-
 def repeated_failed_stream(spark: SparkSession, stream: DataFrame, fraud_alerts: DataFrame,
                            root: str, as_of=S.DEFAULT_AS_OF, min_failed: int = 3) -> None:
     """Raise Repeated Failed Attempts alerts as failures arrive.
 
-    Failures are deduplicated by txn_id; per account the state holds the
-    failure count and, until it reaches ``min_failed``, the at most
-    ``min_failed - 1`` failures waiting to be released.  On reaching the
-    threshold the waiting failures are released together with the new one,
-    and every later failure is released as it arrives - each exactly once.
+    Every failure is logged once.  When an account reaches ``min_failed``, its
+    earlier failures are released together with the new ones, and every later
+    failure is released as it arrives - each exactly once.
     """
-    failed = (stream.where(text_eq("status", "FAILED")).select("txn_id", "account_id")
-              .dropDuplicates(["txn_id"]))
-    released = failed.groupBy("account_id").applyInPandasWithState(
-        _release_failures(min_failed), _FAILED_OUT, _FAILED_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        cand = batch.select("txn_id", R._failed_alert().alias("a")).select("txn_id", "a.*")
+        log = f"{root}/failures"
+        rows = keep_new(spark, batch, log, epoch_id, ["txn_id"]).withColumn("earlier", F.lit(False))
+        earlier = earlier_rows(spark, log, FAILURE_SCHEMA, epoch_id)
+        if earlier is not None:
+            waiting = matching(earlier, rows, ["account_id"], "left_semi")
+            rows = rows.unionByName(waiting.select("txn_id", "account_id", F.lit(True).alias("earlier")))
+        counts = (rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("failed"), F.count_if("earlier").alias("before"))
+                  .where(F.col("failed") >= min_failed))
+        released = rows.join(counts, "account_id").where(~F.col("earlier") | (F.col("before") < min_failed))
+        cand = released.select("txn_id", R._failed_alert().alias("a")).select("txn_id", "a.*")
         write_epoch(R._finish(cand, fraud_alerts, as_of), f"{root}/alerts", epoch_id)
 
-    for_each_batch(released, emit, f"{root}/checkpoint")
+    for_each_batch(stream.where(text_eq("status", "FAILED")).select("txn_id", "account_id"), emit, f"{root}/checkpoint")
 
 
 SUMMARY_COLUMNS = ["alert_id", "txn_id", "fraud_type", "risk_score", "alert_time", "alert_date",

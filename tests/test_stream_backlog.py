@@ -58,7 +58,7 @@ def test_backlog_is_one_batch_with_state_on_disk(spark, bank, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", ["stream_rapid_burst", "stream_rule_alerts", "stream_account_balance",
-                                 "risk_profile_upsert", "stream_composite_risk"])
+                                 "risk_profile_upsert", "stream_composite_risk", "stream_repeated_failed"])
 def test_handled_rows_are_logged_not_held_as_state(spark, bank, tmp_path, job):
     """A lookup in the state store for every row would make a large backlog many times slower."""
     getattr(E, job)(spark, bank, str(tmp_path)).collect()

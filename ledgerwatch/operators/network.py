@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import canon
@@ -75,28 +75,31 @@ def alert_risk_spread(transactions: DataFrame, fraud_alerts: DataFrame, jump: fl
             return now.select("account_id", "alerted", (F.col("steps") / steps).alias("risk_share"))
 
 
-def _with_degrees(links: DataFrame) -> DataFrame:
-    """Links with the number of links that their account and their identifier have."""
-    degree = lambda end: links.select(end).groupBy(end).agg(F.count(F.lit(1)).alias(f"{end}_links"))
-    return (links.select("account_id", "identifier").join(degree("account_id"), "account_id")
-            .join(degree("identifier"), "identifier"))
+def _lowered(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Links with new levels of ``one`` end: the largest k for which it has k links to ends of level k or more.
+
+    Links are counted per level first, so an end with very many links isn't one task.
+    """
+    counts = links.groupBy(one, F.least(f"{one}_level", f"{other}_level").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    reached = F.sum("n").over(Window.partitionBy(one).orderBy(F.desc("k")))
+    levels = counts.select(one, F.least("k", reached).alias("k")).groupBy(one).agg(F.max("k").alias("k"))
+    return links.join(levels, one).select("account_id", "identifier", F.col("k").alias(f"{one}_level"), f"{other}_level",
+                                          (F.col("k") < F.col(f"{one}_level")).alias("lowered"))
 
 
-def _groups(core: DataFrame) -> DataFrame:
-    """(account_id, group_id, group_accounts, group_identifiers) of every account in ``core``.
+def _core_levels(links: DataFrame, root: str) -> DataFrame:
+    """Links with the highest level, in the sense of :func:`dense_account_groups`, of their account and identifier.
 
-    Accounts of an identifier are tied to its smallest one, so the edges are no
-    more than the links.
+    Levels start as numbers of links.  Accounts and identifiers are lowered in
+    turn until one turn changes nothing; all levels settle in the same turns.
     """
-    centres = core.groupBy("identifier").agg(F.min("account_id").alias("centre"))
-    ties = core.join(centres, "identifier").where("account_id != centre").select("account_id", "centre")
-    labels = connected_components(ties, "account_id", "centre").withColumnRenamed("vertex", "account_id")
-    label = F.coalesce("component", "account_id").alias("group_id")
-    members = core.select("account_id").distinct().join(labels, "account_id", "left").select("account_id", label)
-    held = (centres.groupBy(F.col("centre").alias("account_id")).agg(F.count(F.lit(1)).alias("held")))
-    sizes = (members.join(held, "account_id", "left").groupBy("group_id")
-             .agg(F.count(F.lit(1)).alias("group_accounts"), F.sum(F.coalesce("held", F.lit(0))).cast("long").alias("group_identifiers")))
-    return members.join(sizes, "group_id").select("account_id", "group_id", "group_accounts", "group_identifiers")
+    ends, turns, lowered = ("identifier", "account_id"), 0, True
+    while lowered or turns < 2:
+        _lowered(links, *ends).write.parquet(f"{root}/levels-{turns}")
+        links = links.sparkSession.read.parquet(f"{root}/levels-{turns}")
+        lowered = links.agg(F.max("lowered")).first()[0]
+        ends, turns = ends[::-1], turns + 1
+    return links
 
 
 def dense_account_groups(transactions: DataFrame) -> DataFrame:
@@ -107,33 +110,48 @@ def dense_account_groups(transactions: DataFrame) -> DataFrame:
     level, and the smallest account, the accounts and the identifiers of its
     group there.  An account without device and address has no row.
 
-    Accounts and identifiers with too few links are peeled off in rounds, each
-    written as a table of the links left.  Most identifiers serve one account and
-    go in the first round.  Groups are searched only on levels where accounts drop out.
+    Most identifiers serve one account.  They count in groups of level 1 only and
+    take no part in the search for levels.  The groups of all levels are found
+    together, as components of accounts that are repeated for each level.
     """
     spark = transactions.sparkSession
-    root, rounds = scratch_path(spark, "dense-groups"), 0
-    least = lambda links: links.agg(F.min(F.least("account_id_links", "identifier_links"))).first()[0]
-
-    def store(links: DataFrame) -> DataFrame:
-        nonlocal rounds
-        rounds += 1
-        _with_degrees(links).write.parquet(f"{root}/links-{rounds}")
-        return spark.read.parquet(f"{root}/links-{rounds}")
-
-    account_links(transactions).write.parquet(f"{root}/links")
-    core = store(spark.read.parquet(f"{root}/links"))
-    level = least(core)
-    found = spark.createDataFrame([], "account_id long, level int, group_id long, group_accounts long, group_identifiers long")
-    while level is not None:
-        inner, lowest = core, level
-        while lowest is not None and lowest <= level:
-            inner = store(inner.where((F.col("account_id_links") > level) & (F.col("identifier_links") > level)))
-            lowest = least(inner)
-        last = core.select("account_id").distinct().join(inner.select("account_id").distinct(), "account_id", "left_anti")
-        if not last.isEmpty():
-            (_groups(core).join(last, "account_id", "left_semi").withColumn("level", F.lit(level).cast("int"))
-             .select(*found.columns).write.parquet(f"{root}/level-{level}"))
-            found = found.unionByName(spark.read.parquet(f"{root}/level-{level}"))
-        core, level = inner, lowest
-    return found
+    root = scratch_path(spark, "dense-groups")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    pairs = stored(account_links(transactions), "pairs")
+    shared = stored(pairs.groupBy("identifier").agg(F.count(F.lit(1)).alias("identifier_level")).where("identifier_level > 1")
+                    .withColumn("number", F.monotonically_increasing_id()), "shared")
+    links = stored(pairs.join(shared, "identifier", "left")
+                   .select("account_id", F.col("number").alias("identifier"), "identifier_level"), "links")
+    own = links.groupBy("account_id").agg(F.count("identifier").alias("account_id_level"),
+                                          F.count_if(F.col("identifier").isNull()).alias("unshared"))
+    core = _core_levels(links.where("identifier is not null").join(own.drop("unshared"), "account_id"), root)
+    reached = core.groupBy("account_id").agg(F.max("account_id_level").alias("highest"))
+    accounts = stored(own.join(reached, "account_id", "left")
+                      .select("account_id", "unshared", F.coalesce("highest", F.lit(1)).alias("highest")), "accounts")
+
+    levels = F.array(*[F.lit(r.highest) for r in accounts.select("highest").distinct().collect()]).cast("array<long>")
+    each_level = lambda highest: F.explode(F.filter(levels, lambda k: k <= F.col(highest))).alias("level")
+    # An identifier's account of the highest level is in all its groups, so tying the others to that one is enough.
+    centres = (core.groupBy("identifier").agg(F.max("identifier_level").alias("highest"),
+                                              F.max(F.struct("account_id_level", "account_id")).alias("top"))
+               .select("identifier", "highest", F.col("top.account_id").alias("centre")))
+    ties = (core.join(centres, "identifier").where("account_id != centre").groupBy("account_id", "centre")
+            .agg(F.max(F.least("account_id_level", "identifier_level")).alias("highest"))
+            .select("account_id", "centre", each_level("highest")))
+    labels = connected_components(ties.select(F.struct("level", "account_id").alias("a"),
+                                              F.struct("level", F.col("centre").alias("account_id")).alias("b")), "a", "b")
+    held = (centres.groupBy(F.col("centre").alias("account_id"), "highest").agg(F.count(F.lit(1)).alias("n"))
+            .select("account_id", "n", each_level("highest")).groupBy("level", "account_id").agg(F.sum("n").alias("held")))
+    members = stored(accounts.select("account_id", "highest", "unshared", each_level("highest"))
+                     .join(labels.select("vertex.*", F.col("component.account_id").alias("group_id")), ["level", "account_id"], "left")
+                     .join(held, ["level", "account_id"], "left")
+                     .select("account_id", "highest", "level", F.coalesce("group_id", "account_id").alias("group_id"),
+                             (F.coalesce("held", F.lit(0)) + F.when(F.col("level") == 1, F.col("unshared")).otherwise(0)).alias("held")),
+                     "members")
+    sizes = members.groupBy("level", "group_id").agg(F.count(F.lit(1)).alias("group_accounts"), F.sum("held").alias("group_identifiers"))
+    return (members.where("level = highest").join(sizes, ["level", "group_id"])
+            .select("account_id", F.col("level").cast("int").alias("level"), "group_id", "group_accounts", "group_identifiers"))

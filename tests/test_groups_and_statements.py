@@ -71,6 +71,20 @@ def test_dense_groups_nest_and_ignore_how_text_is_written(spark):
     assert network.dense_account_groups(transactions.limit(0)).collect() == []
 
 
+def test_more_levels_take_no_more_jobs(spark):
+    # Made-up network: for each n, n accounts that all use the same n devices, a group of level n.
+    def jobs(sizes) -> int:
+        uses = [(100 * n + a, f"{n}-{d}") for n in sizes for a in range(n) for d in range(n)]
+        rows = [(*fx.txn(i, account, fx.T0, device=device)[:7], None, "Grocery", "SUCCESS") for i, (account, device) in enumerate(uses)]
+        spark.sparkContext.setJobGroup(f"groups-{max(sizes)}", "dense groups")
+        got = {r.account_id: tuple(r)[1:] for r in network.dense_account_groups(fx.transactions(spark, rows)).collect()}
+        spark.sparkContext.setJobGroup("", "")
+        assert got == {100 * n + a: (n, 100 * n, n, n) for n in sizes for a in range(n)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"groups-{max(sizes)}"))
+
+    assert 0 < jobs([2, 3, 4, 5, 6, 7, 8, 9]) <= 1.2 * jobs([2, 3])
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_statements_match_a_ledger_kept_backwards(spark, sample):
     txns = {t.txn_id: t for t in read_table(spark, data_dir(sample), "transactions").collect()}.values()

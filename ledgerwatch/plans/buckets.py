@@ -48,13 +48,14 @@ def with_halo(df: DataFrame, bucket_seconds: int, halo_seconds: int,
             .unionByName(edge.withColumn(PRIMARY, F.lit(False))))
 
 
-def cluster(df: DataFrame, key: str, id_col: str | None = "txn_id") -> DataFrame:
+def cluster(df: DataFrame, key: str, id_col: str | None = "txn_id", partitions: int | None = None) -> DataFrame:
     """Hash-partition by (key, bucket) and drop repeated ids inside that partitioning.
 
     The later window on (key, bucket) reuses this partitioning, so the dedup
-    and the window share one shuffle.
+    and the window share one shuffle.  It has the session's number of
+    partitions unless ``partitions`` is given.
     """
-    out = df.repartition(key, BUCKET)
+    out = df.repartition(partitions, key, BUCKET) if partitions else df.repartition(key, BUCKET)
     if id_col is not None:
         keys = [key, BUCKET, id_col] + ([PRIMARY] if PRIMARY in df.columns else [])
         out = out.dropDuplicates(keys)
@@ -66,14 +67,18 @@ def bucket_window(key: str, *order: str | Column) -> Window:
     return Window.partitionBy(key, BUCKET).orderBy(*order)
 
 
-def bucket_prefix(df: DataFrame, key: str, sums: dict[str, Column]) -> DataFrame:
+def bucket_prefix(df: DataFrame, key: str, sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
     """Per (key, bucket): totals of earlier buckets of the same key.
 
     ``sums`` maps an output name to a column to add up.  The window runs over
     one row per (key, non-empty bucket), which is bounded by the covered time
-    span divided by the bucket length, however large the key grows.
+    span divided by the bucket length, however large the key grows.  With few
+    rows per bucket there are nearly as many buckets as rows, so ``partitions``
+    matters here as in :func:`cluster`.
     """
     per_bucket = df.groupBy(key, BUCKET).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    if partitions:
+        per_bucket = per_bucket.repartition(partitions, key)
     earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     return per_bucket.select(key, BUCKET, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n)
                                             for n in sums])

@@ -26,6 +26,7 @@ from ledgerwatch.functions.text import canon, text_eq, text_in
 from ledgerwatch.operators.rules import WATCHED_MERCHANTS
 from ledgerwatch.plans import buckets as B
 from ledgerwatch.plans.global_rank import global_row_number
+from ledgerwatch.plans.sizing import partitions_for
 
 TEST_FROM = "2023-11-01 00:00:00"
 DAY = 86400
@@ -45,15 +46,17 @@ def alert_features(transactions: DataFrame, accounts: DataFrame, customers: Data
     Earlier activity counts strictly earlier seconds only.  An account's rows
     are split by day, and days get the totals of those before them, so an
     account with very many rows isn't one task.  Account and customer fields
-    join these few rows per account and day, not the transactions.
+    join these few rows per account and day, not the transactions.  The number
+    of partitions follows the number of transactions, which bounds a task's memory.
     """
+    n = partitions_for(transactions)
     t = B.cluster(B.bucketed(transactions.select(
         "txn_id", "account_id", "amount", "txn_type", "txn_time", "merchant_category", "status",
-        text_eq("status", "FAILED").cast("int").alias("failed")), "txn_time", DAY), "account_id")
+        text_eq("status", "FAILED").cast("int").alias("failed")), "txn_time", DAY), "account_id", partitions=n)
     earlier = B.bucket_window("account_id", B.SECS).rangeBetween(Window.unboundedPreceding, -1)
     owner = (accounts.select("account_id", "customer_id", canon("account_type").alias("account_type_k"), "opened_at")
              .join(customers.select("customer_id", "created_at"), "customer_id", "left").drop("customer_id"))
-    days = (B.bucket_prefix(t, "account_id", {"txns_before": F.lit(1), "failed_before": F.col("failed")})
+    days = (B.bucket_prefix(t, "account_id", {"txns_before": F.lit(1), "failed_before": F.col("failed")}, n)
             .join(owner, "account_id", "left"))
     alerted = fraud_alerts.groupBy("txn_id").agg((F.min("alert_time") < _from(test_from)).cast("double").alias("label"),
                                                  F.lit(1).alias("flagged"))
@@ -64,7 +67,7 @@ def alert_features(transactions: DataFrame, accounts: DataFrame, customers: Data
 
     return (t.withColumn("txns_today", F.count(F.lit(1)).over(earlier))
             .withColumn("failed_today", F.coalesce(F.sum("failed").over(earlier), F.lit(0)))
-            .join(days, ["account_id", B.BUCKET]).join(alerted, "txn_id", "left")
+            .join(days, ["account_id", B.BUCKET]).repartition(n, "txn_id").join(alerted, "txn_id", "left")
             .withColumn("failures", F.col("failed_before") + F.col("failed_today"))
             .select("txn_id", "account_id", "txn_time", F.coalesce("label", F.lit(0.0)).alias("label"),
                     F.coalesce("flagged", F.lit(0)).alias("flagged"),

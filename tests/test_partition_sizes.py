@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import fixtures as fx
-from ledgerwatch.operators import sequences
+from ledgerwatch.operators import model, sequences
 from ledgerwatch.plans import sizing
 
 
@@ -17,3 +17,9 @@ def test_balances_spread_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     got = sequences.running_balance_all(_many(spark), fx.accounts(spark), fx.customers(spark))
     assert got.rdd.getNumPartitions() == 20 and got.count() == 200
+
+
+def test_model_features_spread_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    got = model.alert_features(_many(spark), fx.accounts(spark), fx.customers(spark), fx.alerts(spark, []))
+    assert got.rdd.getNumPartitions() == 20 and got.count() == 200

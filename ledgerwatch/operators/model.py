@@ -139,7 +139,7 @@ def flag_rate_report(scores: DataFrame, fraud_alerts: DataFrame, percents: Seque
     "All" stands for any alert.  A ratio without a denominator is null.
     """
     ranked = global_row_number(scores.select((-F.col("flag_probability")).alias("low"), "txn_id"), ["low", "txn_id"],
-                               name="place", total="held_out")
+                               partitions_for(scores), "place", "held_out")
     kinds = {**{k: F.max(text_eq("fraud_type", k)) for k in S.FRAUD_TYPES}, "All": F.lit(True)}
     alerted = fraud_alerts.groupBy("txn_id").agg(*[has.alias(kind) for kind, has in kinds.items()])
     counts = ranked.join(alerted, "txn_id", "left").agg(

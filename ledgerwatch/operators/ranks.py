@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import text_eq
 from ledgerwatch.plans.global_rank import global_row_number, ntile_of, rank_by_value
+from ledgerwatch.plans.sizing import partitions_for
 from ledgerwatch.sources.tables import distinct_txns
 
 # Labels of the amount quartiles, highest first.
@@ -23,7 +24,7 @@ def amount_percentiles(transactions: DataFrame, buckets: int = 4,
     debits = distinct_txns(transactions.where(text_eq("txn_type", "DEBIT"))
                            .select("txn_id", "account_id", "amount", "txn_type",
                                    "merchant_category"))
-    numbered = global_row_number(debits, ["amount", "txn_id"], partitions, "_rn", "_total")
+    numbered = global_row_number(debits, ["amount", "txn_id"], partitions or partitions_for(transactions), "_rn", "_total")
     ranked = rank_by_value(numbered, "amount", "_rn", "_rank")
     pct = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         F.round((F.col("_rank") - 1) * 100.0 / (F.col("_total") - 1), 1))
